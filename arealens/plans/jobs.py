@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from arealens.columns import MODEL_FEATURES
-from arealens.operators import current, facilities, rates, reports
+from arealens.operators import current, facilities, index, quality, rates, reports
 from arealens.sources.tables import Tables
 
 
@@ -127,3 +127,91 @@ def current_area_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
          "file_name"],
     )
     return rates.area_rates(areas, facs)
+
+
+def region_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Unfiltered number of area and facility rows delivered per region."""
+    t = Tables(spark, tables_dir)
+    return quality.region_row_counts(t.areas(), t.facilities(), t.regions())
+
+
+def indicator_missing_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per indicator column, area rows that are null or carry the missing code."""
+    return quality.indicator_missing_counts(Tables(spark, tables_dir).areas())
+
+
+def repeated_area_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Areas delivered more than once: reloads and re-deliveries."""
+    return quality.repeated_area_records(Tables(spark, tables_dir).areas())
+
+
+def repeated_facility_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Facilities delivered more than once: reloads and new versions."""
+    return quality.repeated_facility_records(Tables(spark, tables_dir).facilities())
+
+
+def unmatched_facility_counties(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Facility county spellings whose population reaches no area."""
+    t = Tables(spark, tables_dir)
+    return quality.unmatched_facility_counties(t.areas(), t.facilities())
+
+
+def areas_without_facilities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Areas absent from the central table, with the reason."""
+    t = Tables(spark, tables_dir)
+    return quality.areas_without_facilities(t.areas(), _central(t))
+
+
+def estimate_percent_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """FIPS with every estimate and percentage column of every area row."""
+    return quality.estimate_percent_columns(Tables(spark, tables_dir).areas())
+
+
+def _index_frame(spark: SparkSession, tables_dir: str, extra=()) -> DataFrame:
+    return index.index_frame(Tables(spark, tables_dir).areas(), tuple(extra))
+
+
+def index_percentages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Indicator percentages derived from estimated counts."""
+    return index.index_percentages(_index_frame(spark, tables_dir))
+
+
+def index_percentile_ranks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Percentile rank of each indicator percentage over all areas."""
+    return index.index_percentile_ranks(_index_frame(spark, tables_dir))
+
+
+def index_theme_sums(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact sums of recomputed ranks per index theme."""
+    return index.index_theme_sums(_index_frame(spark, tables_dir))
+
+
+def index_theme_ranks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Percentile rank of each theme sum over all areas."""
+    return index.index_theme_ranks(_index_frame(spark, tables_dir))
+
+
+def index_overall_sum(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sum of the four theme sums per area."""
+    return index.index_overall_sum(_index_frame(spark, tables_dir))
+
+
+def index_overall_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Percentile rank of the overall sum over all areas."""
+    return index.index_overall_rank(_index_frame(spark, tables_dir))
+
+
+def index_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Top-decile flags per indicator with counts per theme and overall."""
+    return index.index_flags(_index_frame(spark, tables_dir))
+
+
+def delivered_index_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Disagreements between the recomputed and the delivered index, per column."""
+    frame = _index_frame(spark, tables_dir, index.DELIVERED_CHECK_COLUMNS)
+    return index.delivered_index_check(frame)
+
+
+def approx_index_ranks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate indicator ranks from one quantile-sketch pass."""
+    return index.approx_index_ranks(_index_frame(spark, tables_dir))
