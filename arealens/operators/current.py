@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from arealens.functions.names import facility_region
-from arealens.operators.facilities import facility_rows
+from arealens.operators.facilities import FACILITY_ROWS_SQL, facility_rows
 
 # The current record per FIPS in the DuckDB dialect: latest file_time, then greatest _id.
 CURRENT_AREA_SQL = """
@@ -147,3 +147,23 @@ def upsert_current_areas(
     )
     versions = new_ledger.groupBy("FIPS").agg(F.count(F.lit(1)).alias("versions"))
     return latest.join(versions, "FIPS"), new_ledger
+
+
+# The current facility table.
+CURRENT_FACILITY_RECORDS_SQL = "WITH" + FACILITY_ROWS_SQL + "," + CURRENT_FACILITY_SQL + """
+SELECT c.id, c.FID, c.region, c.COUNTY, c.POPULATION, c.STATUS, c.file_time, v.versions
+FROM fcur c JOIN fcur_versions v USING (id)"""
+
+# The central table over current records only.
+CURRENT_AREA_RATES_SQL = (
+    "WITH" + FACILITY_ROWS_SQL + "," + CURRENT_AREA_SQL + "," + CURRENT_FACILITY_SQL + r""",
+ctot AS (
+  SELECT region, COUNTY, CAST(sum(POPULATION) AS BIGINT) AS TOTAL_PRISON_POP FROM fcur
+  WHERE POPULATION IS NOT NULL AND POPULATION <> -999 AND POPULATION <> 0 AND COUNTY IS NOT NULL
+  GROUP BY region, COUNTY
+)
+SELECT a.STATE, a.COUNTY, a.FIPS, a.E_TOTPOP, t.COUNTY AS facility_county, t.TOTAL_PRISON_POP,
+       CAST(t.TOTAL_PRISON_POP AS DOUBLE) / CAST(a.E_TOTPOP AS DOUBLE) AS incarceration_rate
+FROM cur a JOIN ctot t ON a.STATE = t.region AND upper(a.COUNTY) = upper(trim(t.COUNTY, ' '))
+WHERE a.E_TOTPOP IS NOT NULL AND a.E_TOTPOP <> 0"""
+)

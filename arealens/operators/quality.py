@@ -13,6 +13,7 @@ from arealens.columns import INDICATOR_PREFIXES, MISSING
 from arealens.functions.names import area_county_key, facility_county_key, facility_region
 from arealens.operators.facilities import FACILITY_ROWS_SQL, county_facility_totals
 from arealens.operators.rates import RATES_SQL
+from arealens.sources.schemas import AREA_RECORD_SCHEMA
 
 # Rows delivered per region in each table, with regions listed in the region table.
 REGION_ROW_COUNTS_SQL = "WITH" + FACILITY_ROWS_SQL + """,
@@ -175,3 +176,25 @@ def estimate_percent_columns_sql(columns: list[str]) -> str:
     estimates = [c for c in columns if c.startswith("E_")]
     percents = [c for c in columns if c.startswith("EP_")]
     return "SELECT FIPS, " + ", ".join(estimates + percents) + " FROM area_records"
+
+
+def _declared_area_columns() -> list[str]:
+    return [f.name for f in AREA_RECORD_SCHEMA.fields]
+
+
+def _missing_counts_sql(columns: list[str]) -> str:
+    parts = [
+        f"SELECT '{c}' AS column_name, count(*) AS rows, "
+        f"count(*) FILTER (WHERE {c} IS NULL) AS null_rows, "
+        f"count(*) FILTER (WHERE {c} = {MISSING}) AS sentinel_rows FROM area_records"
+        for c in columns
+        if c.startswith(INDICATOR_PREFIXES)
+    ]
+    return "\nUNION ALL\n".join(parts)
+
+
+# Null and missing-code counts per indicator column of the declared area records.
+INDICATOR_MISSING_COUNTS_SQL = _missing_counts_sql(_declared_area_columns())
+
+# Estimate and percentage columns of the declared area records.
+ESTIMATE_PERCENT_COLUMNS_SQL = estimate_percent_columns_sql(_declared_area_columns())

@@ -9,10 +9,25 @@ top-n is the report itself.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from arealens import session
 from arealens.columns import MODEL_FEATURES
-from arealens.operators import current, facilities, index, quality, rates, reports
-from arealens.sources.tables import Tables
+from arealens.operators import (
+    components,
+    current,
+    facilities,
+    features,
+    index,
+    quality,
+    rates,
+    regression,
+    reports,
+    stats,
+)
+from arealens.plans import analysis
+from arealens.sources import ingest
+from arealens.sources.tables import Tables, table_path
 
 
 def _central(t: Tables, extra=()) -> DataFrame:
@@ -108,13 +123,30 @@ def region_top_minority(spark: SparkSession, tables_dir: str, n: int = 10) -> Da
 
 
 def current_area_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The latest delivered record of each area."""
-    return current.current_area_records(Tables(spark, tables_dir).areas())
+    """The latest delivered record of each area, written as the current area table."""
+    out = session.new_run_dir(spark, "current_area_records")
+    analysis.publish_current_areas(Tables(spark, tables_dir).areas(), out)
+    table = spark.read.parquet(f"{out}/current_areas")
+    return table.select(
+        "FIPS", F.col("_id").alias("oid"), "STATE", "COUNTY", "E_TOTPOP", "file_time", "versions"
+    )
 
 
 def current_facility_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The latest delivered version of each facility."""
-    return current.current_facility_records(Tables(spark, tables_dir).facilities())
+    """The latest delivered version of each facility, written as the current facility table."""
+    out = session.new_run_dir(spark, "current_facility_records")
+    analysis.publish_current_facilities(Tables(spark, tables_dir).facilities(), out)
+    table = spark.read.parquet(f"{out}/current_facilities")
+    return table.select(
+        "id",
+        F.col("properties_FID").alias("FID"),
+        "region",
+        F.col("properties_COUNTY").alias("COUNTY"),
+        F.col("properties_POPULATION").alias("POPULATION"),
+        F.col("properties_STATUS").alias("STATUS"),
+        "file_time",
+        "versions",
+    )
 
 
 def current_area_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -215,3 +247,171 @@ def delivered_index_check(spark: SparkSession, tables_dir: str) -> DataFrame:
 def approx_index_ranks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate indicator ranks from one quantile-sketch pass."""
     return index.approx_index_ranks(_index_frame(spark, tables_dir))
+
+
+def _features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return features.model_feature_table(t.areas(), t.facilities())
+
+
+def _rates_with(spark: SparkSession, tables_dir: str, extra=()) -> DataFrame:
+    return _central(Tables(spark, tables_dir), extra)
+
+
+def rate_correlations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pearson correlation of each model indicator with the rate."""
+    return stats.rate_correlations(_features(spark, tables_dir))
+
+
+def rate_correlations_by_region(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pearson correlation of each model indicator with the rate within each region."""
+    return stats.rate_correlations_by_region(_features(spark, tables_dir))
+
+
+def rate_by_vulnerability_decile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Facility population per resident by decile of the delivered overall rank."""
+    return stats.rate_by_vulnerability_decile(_rates_with(spark, tables_dir, ["RPL_THEMES"]))
+
+
+def rate_percentile_within_region(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each area's rate percentile within its region."""
+    return stats.rate_percentile_within_region(_rates_with(spark, tables_dir))
+
+
+def region_rate_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Matched areas, facility population and rate spread per region."""
+    return stats.region_rate_summary(_rates_with(spark, tables_dir))
+
+
+def approx_rate_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate quantiles of the rate over the whole central table."""
+    return stats.approx_rate_quantiles(_rates_with(spark, tables_dir))
+
+
+def approx_region_rate_medians(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median rate per region."""
+    return stats.approx_region_rate_medians(_rates_with(spark, tables_dir))
+
+
+def approx_distinct_counties(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate distinct normalised facility county names per region."""
+    return stats.approx_distinct_counties(Tables(spark, tables_dir).facilities())
+
+
+def train_test_assignment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stable 70/30 train-test assignment of the modelled areas."""
+    return features.train_test_assignment(_features(spark, tables_dir))
+
+
+def gbt_importances_all(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Boosted-tree feature importances of all thirteen indicators, fitted on all rows."""
+    model = regression.fit_gbt(_features(spark, tables_dir), MODEL_FEATURES)
+    return regression.importances_frame(spark, model, MODEL_FEATURES)
+
+
+def gbt_tree_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weight, depth and size of each tree of the all-indicator ensemble."""
+    model = regression.fit_gbt(_features(spark, tables_dir), MODEL_FEATURES)
+    return regression.tree_summary(spark, model)
+
+
+def gbt_test_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predicted rates of the test areas from the all-indicator model fitted on all rows."""
+    table = _features(spark, tables_dir)
+    model = regression.fit_gbt(table, MODEL_FEATURES)
+    test = features.with_split(table).filter("split = 'test'")
+    return regression.predict(model, test, MODEL_FEATURES).select(
+        "FIPS", "incarceration_rate", "prediction"
+    )
+
+
+def regression_test_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accuracy on test areas of the all-indicator model fitted on train areas only."""
+    table = features.with_split(_features(spark, tables_dir))
+    model = regression.fit_gbt(table.filter("split = 'train'"), MODEL_FEATURES)
+    scored = regression.predict(model, table.filter("split = 'test'"), MODEL_FEATURES)
+    return regression.regression_metrics(scored)
+
+
+def theme_feature_importances(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Boosted-tree importances for each model indicator group, written as a table."""
+    t = Tables(spark, tables_dir)
+    groups = features.indicator_groups(t.indicator_groups(), "model")
+    table = features.model_feature_table(t.areas(), t.facilities())
+    result = regression.gbt_importances_by_group(spark, table, groups)
+    out = session.new_run_dir(spark, "theme_feature_importances")
+    result.write.mode("errorifexists").parquet(out)
+    return spark.read.parquet(out)
+
+
+def standardized_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Z-scores of the thirteen model indicators."""
+    return components.standardize(
+        _features(spark, tables_dir), MODEL_FEATURES, ["FIPS", "incarceration_rate"]
+    )
+
+
+def _pca(spark, tables_dir, feats, k, keep=("FIPS", "incarceration_rate")):
+    z = components.standardize(_features(spark, tables_dir), feats, list(keep)).persist()
+    loadings, shares = components.principal_components(z, feats, k)
+    return z, loadings, shares
+
+
+def pca_loadings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Loadings of the first three principal components of the standardised indicators."""
+    z, loadings, _ = _pca(spark, tables_dir, MODEL_FEATURES, 3)
+    z.unpersist()
+    return components.loadings_frame(spark, loadings, MODEL_FEATURES)
+
+
+def pca_explained_variance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of standardised variance of each of the first three components."""
+    z, _, shares = _pca(spark, tables_dir, MODEL_FEATURES, 3)
+    z.unpersist()
+    return components.shares_frame(spark, shares)
+
+
+def pca_area_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each area row's scores on the first three principal components."""
+    keep = ("FIPS", "STATE", "COUNTY", "incarceration_rate")
+    z, loadings, _ = _pca(spark, tables_dir, MODEL_FEATURES, 3, keep)
+    return components.component_scores(z, MODEL_FEATURES, loadings, list(keep))
+
+
+def pca_poverty_unemployment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Two-component analysis of poverty and unemployment percentages."""
+    feats = ("EP_POV", "EP_UNEMP")
+    z, loadings, shares = _pca(spark, tables_dir, feats, 2)
+    z.unpersist()
+    return components.loadings_frame(spark, loadings, feats, shares)
+
+
+def composite_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The whole recomputed vulnerability index, written as a table with one row per area."""
+    out = session.new_run_dir(spark, "composite_index")
+    return spark.read.parquet(analysis.publish_composite_index(Tables(spark, tables_dir).areas(), out))
+
+
+def rate_reports(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
+    """The whole analysis: top, bottom and named reports plus model importances, written."""
+    return analysis.run_rate_reports(
+        spark,
+        table_path(tables_dir, "area_records"),
+        table_path(tables_dir, "facility_records"),
+        table_path(tables_dir, "named_areas"),
+        table_path(tables_dir, "indicator_groups"),
+        session.new_run_dir(spark, "rate_reports"),
+        n,
+    )
+
+
+def ingest_area_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Validate delivered area records; write accepted, quarantined and per-file counts."""
+    out = session.new_run_dir(spark, "ingest_area_files")
+    return ingest.ingest_area_files(spark, Tables(spark, tables_dir).areas(), out)
+
+
+def ingest_facility_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Validate delivered facility records; write usable, quarantined and per-file counts."""
+    out = session.new_run_dir(spark, "ingest_facility_files")
+    return ingest.ingest_facility_files(spark, Tables(spark, tables_dir).facilities(), out)
