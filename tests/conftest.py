@@ -105,3 +105,13 @@ def assert_same_rows(spark_df, duck_df: pd.DataFrame, digits: int = 9, on=None):
     assert len(a) == len(b), f"{len(a)} rows instead of {len(b)}"
     for x, y in zip(a, b):
         assert x == y, f"{x} != {y}"
+
+
+@pytest.fixture(scope="session")
+def odd_dir() -> str:
+    return os.path.join(data_root(), "odd")
+
+
+@pytest.fixture(scope="session")
+def duck_odd(odd_dir):
+    return duck_for(odd_dir)
