@@ -70,8 +70,8 @@ def indicator_rank_units(frame: DataFrame, buckets: int = 64) -> DataFrame:
     return percentile_rank_units(frame, "FIPS", values, UNITS, buckets)
 
 
-def theme_sum_units(epl_units: DataFrame) -> DataFrame:
-    """FIPS, SPL_THEME1..4 and SPL_THEMES in units: exact sums, null when any part is null."""
+def theme_sum_columns() -> dict[str, Column]:
+    """SPL_THEME1..4 and SPL_THEMES in units from EPL_ unit columns: exact sums, null if any is."""
     sums = {}
     for theme, members in INDEX_THEMES.items():
         total = F.col(f"EPL_{members[0]}")
@@ -81,7 +81,13 @@ def theme_sum_units(epl_units: DataFrame) -> DataFrame:
     overall = sums["SPL_THEME1"]
     for t in THEMES[1:]:
         overall = overall + sums[f"SPL_{t}"]
-    return epl_units.select("FIPS", *[c.alias(n) for n, c in sums.items()], overall.alias("SPL_THEMES"))
+    sums["SPL_THEMES"] = overall
+    return sums
+
+
+def theme_sum_units(epl_units: DataFrame) -> DataFrame:
+    """FIPS, SPL_THEME1..4 and SPL_THEMES in units."""
+    return epl_units.select("FIPS", *[c.alias(n) for n, c in theme_sum_columns().items()])
 
 
 def sum_rank_units(sum_units: DataFrame, buckets: int = 64) -> DataFrame:
@@ -90,28 +96,31 @@ def sum_rank_units(sum_units: DataFrame, buckets: int = 64) -> DataFrame:
     return percentile_rank_units(sum_units, "FIPS", values, UNITS, buckets)
 
 
-def flags(epl_units: DataFrame) -> DataFrame:
-    """FIPS, F_x per indicator (null without a rank), F_THEMEi and F_TOTAL."""
+def flag_columns() -> dict[str, Column]:
+    """F_x per indicator (null without a rank), F_THEMEi and F_TOTAL from EPL_ unit columns."""
     threshold = int(round(FLAG_THRESHOLD * UNITS))
+    zero = F.lit(0).cast("long")
     flag = {
-        x: F.when(F.col(f"EPL_{x}").isNotNull(), (F.col(f"EPL_{x}") >= threshold).cast("long"))
+        f"F_{x}": F.when(
+            F.col(f"EPL_{x}").isNotNull(), (F.col(f"EPL_{x}") >= threshold).cast("long")
+        )
         for x in INDEX_INDICATORS
     }
     themes = {}
     for theme, members in INDEX_THEMES.items():
-        total = F.lit(0).cast("long")
+        total = zero
         for x in members:
-            total = total + F.coalesce(flag[x], F.lit(0).cast("long"))
+            total = total + F.coalesce(flag[f"F_{x}"], zero)
         themes[f"F_{theme}"] = total
-    overall = F.lit(0).cast("long")
+    overall = zero
     for t in themes.values():
         overall = overall + t
-    return epl_units.select(
-        "FIPS",
-        *[flag[x].alias(f"F_{x}") for x in INDEX_INDICATORS],
-        *[c.alias(n) for n, c in themes.items()],
-        overall.alias("F_TOTAL"),
-    )
+    return {**flag, **themes, "F_TOTAL": overall}
+
+
+def flags(epl_units: DataFrame) -> DataFrame:
+    """FIPS, F_x per indicator, F_THEMEi and F_TOTAL."""
+    return epl_units.select("FIPS", *[c.alias(n) for n, c in flag_columns().items()])
 
 
 def _as_values(df: DataFrame, names) -> list[Column]:
@@ -124,11 +133,15 @@ def index_percentile_ranks(frame: DataFrame) -> DataFrame:
 
 
 def index_units(frame: DataFrame) -> DataFrame:
-    """FIPS with EPL, SPL and RPL columns in units: every recomputed index value."""
+    """FIPS with EPL, SPL and RPL columns in units: every recomputed index value.
+
+    Sums are expressions over the rank frame; only the ranks of the sums need a
+    second ranking pass, joined back once on FIPS.
+    """
     epl = indicator_rank_units(frame)
-    spl = theme_sum_units(epl)
-    rpl = sum_rank_units(spl)
-    return epl.join(spl, "FIPS").join(rpl, "FIPS")
+    with_sums = epl.select("FIPS", *EPL_NAMES, *[c.alias(n) for n, c in theme_sum_columns().items()])
+    rpl = sum_rank_units(with_sums)
+    return with_sums.join(rpl, "FIPS")
 
 
 def index_theme_sums(frame: DataFrame) -> DataFrame:
@@ -156,21 +169,19 @@ def index_flags(frame: DataFrame) -> DataFrame:
     return flags(indicator_rank_units(frame))
 
 
-def composite_index(frame: DataFrame, units: DataFrame | None = None) -> DataFrame:
+def composite_index(frame: DataFrame) -> DataFrame:
     """FIPS, STATE, theme sums and ranks, overall sum and rank, flag total."""
-    units = index_units(frame) if units is None else units
-    flagged = flags(units.select("FIPS", *EPL_NAMES)).select("FIPS", "F_TOTAL")
+    units = index_units(frame)
     return (
         frame.select("FIPS", "STATE")
         .join(units, "FIPS")
-        .join(flagged, "FIPS")
         .select(
             "FIPS", "STATE",
             *_as_values(units, SUM_NAMES[:4]),
             *_as_values(units, RANK_NAMES[:4]),
             *_as_values(units, ["SPL_THEMES"]),
             *_as_values(units, ["RPL_THEMES"]),
-            "F_TOTAL",
+            flag_columns()["F_TOTAL"].alias("F_TOTAL"),
         )
     )
 

@@ -11,6 +11,7 @@ fixed by the model parameters, not by the data.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from arealens.columns import LABEL
+from arealens.session import stage_table
 from arealens.functions.numeric import largest_remainder_round
 
 GBT_PARAMS = dict(
@@ -76,24 +78,31 @@ def importances_frame(
 
 
 def gbt_importances_by_group(
-    spark: SparkSession, table: DataFrame, groups: dict[str, list[str]], label: str = LABEL
+    spark: SparkSession,
+    table: DataFrame,
+    groups: dict[str, list[str]],
+    label: str = LABEL,
+    parallelism: int = 4,
 ) -> DataFrame:
-    """One model per feature group over one persisted input; (group, position, feature, importance).
+    """One model per feature group over one staged input; (group, position, feature, importance).
 
-    The narrow input (label and the union of all group features) is persisted
-    once and released after the fits, so the join behind it runs once.
+    The narrow input (label and the union of all group features) is written
+    once to the checkpoint folder and read back, so the join behind it runs
+    once and each fit starts from a short lineage sized by the data.  The
+    fits are independent Spark jobs and are submitted from ``parallelism``
+    driver threads, so small fits share the executors instead of queueing.
     """
     needed = []
     for cols in groups.values():
         needed += [c for c in cols if c not in needed]
-    prepared = table.select(label, *needed).persist()
-    try:
-        rows = []
-        for name, cols in groups.items():
-            model = fit_gbt(prepared, cols, label)
-            rows += [(name, *r) for r in importance_rows(model, cols)]
-    finally:
-        prepared.unpersist()
+    prepared = stage_table(spark, table.select(label, *needed), "model_input")
+
+    def fit(item):
+        name, cols = item
+        return [(name, *r) for r in importance_rows(fit_gbt(prepared, cols, label), cols)]
+
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        rows = [r for part in pool.map(fit, groups.items()) for r in part]
     schema = T.StructType([T.StructField("group", T.StringType()), *IMPORTANCE_SCHEMA.fields])
     return spark.createDataFrame(rows, schema)
 

@@ -352,22 +352,23 @@ def standardized_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _pca(spark, tables_dir, feats, k, keep=("FIPS", "incarceration_rate")):
-    z = components.standardize(_features(spark, tables_dir), feats, list(keep)).persist()
+    table = session.stage_table(
+        spark, _features(spark, tables_dir).select(*keep, *feats), "pca_input"
+    )
+    z = components.standardize(table, feats, list(keep))
     loadings, shares = components.principal_components(z, feats, k)
     return z, loadings, shares
 
 
 def pca_loadings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Loadings of the first three principal components of the standardised indicators."""
-    z, loadings, _ = _pca(spark, tables_dir, MODEL_FEATURES, 3)
-    z.unpersist()
+    _, loadings, _ = _pca(spark, tables_dir, MODEL_FEATURES, 3)
     return components.loadings_frame(spark, loadings, MODEL_FEATURES)
 
 
 def pca_explained_variance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share of standardised variance of each of the first three components."""
-    z, _, shares = _pca(spark, tables_dir, MODEL_FEATURES, 3)
-    z.unpersist()
+    _, _, shares = _pca(spark, tables_dir, MODEL_FEATURES, 3)
     return components.shares_frame(spark, shares)
 
 
@@ -381,8 +382,7 @@ def pca_area_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def pca_poverty_unemployment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Two-component analysis of poverty and unemployment percentages."""
     feats = ("EP_POV", "EP_UNEMP")
-    z, loadings, shares = _pca(spark, tables_dir, feats, 2)
-    z.unpersist()
+    _, loadings, shares = _pca(spark, tables_dir, feats, 2)
     return components.loadings_frame(spark, loadings, feats, shares)
 
 

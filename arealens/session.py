@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -37,3 +37,16 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder for one run of the job ``name``."""
     root = checkpoint_root(spark).rstrip("/")
     return f"{root}/runs/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def stage_table(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` under the checkpoint folder and read it back.
+
+    Used before iterative work (model fits) that reads one input many times:
+    the lineage is cut, the input survives lost executors, and reading the
+    files back splits them by size, so small inputs become few partitions
+    and large ones many.
+    """
+    path = new_run_dir(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
