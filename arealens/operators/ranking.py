@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from arealens.functions.numeric import half_up_units
+from arealens.session import stage_table
 
 
 def count_lower(
@@ -43,12 +44,14 @@ def count_lower(
     """Per (groups, distinct non-null value): ``_lower`` rows strictly below, ``_n`` rows in group.
 
     ``buckets`` only balances the work; any value gives the same exact counts.
+    The distinct-value counts are written once to the checkpoint folder and
+    every later step reads them, so the input plan runs once for them.
     """
     groups = list(groups)
-    counts = (
-        df.filter(F.col(value).isNotNull())
-        .groupBy(*groups, value)
-        .agg(F.count(F.lit(1)).alias("_c"))
+    counts = stage_table(
+        df.sparkSession,
+        df.filter(F.col(value).isNotNull()).groupBy(*groups, value).agg(F.count(F.lit(1)).alias("_c")),
+        "value_counts",
     )
     if not groups:
         counts = counts.withColumn("_g", F.lit(0))

@@ -49,4 +49,4 @@ def stage_table(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     """
     path = new_run_dir(spark, name)
     df.write.parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
