@@ -62,9 +62,11 @@ def state_key(state="STATE") -> Column:
     return F.upper(trim_spaces(state))
 
 
-def named_county_key(county="COUNTY", suffix: str = " COUNTY") -> Column:
-    """Key of a typed county name: trimmed, a final upper-case suffix dropped, upper case.
+def named_county_key(county="COUNTY", suffix: str = " COUNTY", ignore_case: bool = False) -> Column:
+    """Key of a typed county name: trimmed, a final suffix dropped, upper case.
 
-    The suffix must match exactly in case, so "Kessing County" keeps it.
+    By default the suffix must match exactly in case, so "Kessing County"
+    keeps it; ``ignore_case=True`` drops it in any case.
     """
-    return F.upper(F.regexp_replace(trim_spaces(county), re.escape(suffix) + "$", ""))
+    pattern = ("(?i)" if ignore_case else "") + re.escape(suffix) + "$"
+    return F.upper(F.regexp_replace(trim_spaces(county), pattern, ""))

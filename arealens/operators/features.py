@@ -23,6 +23,11 @@ def model_feature_table(
     return rates.select("FIPS", "STATE", "COUNTY", LABEL, *features)
 
 
+def feature_group_table(table: DataFrame, features: Sequence[str], label: str = LABEL) -> DataFrame:
+    """The label and one group of features, in the group's order."""
+    return table.select(label, *features)
+
+
 def indicator_groups(groups: DataFrame, kind: str) -> dict[str, list[str]]:
     """Groups of one kind from an indicator-group table: name -> columns in position order.
 

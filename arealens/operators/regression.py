@@ -52,11 +52,39 @@ def assemble(df: DataFrame, features: Sequence[str], output: str = "features") -
     return VectorAssembler(inputCols=list(features), outputCol=output).transform(df)
 
 
+def without_sentinels(df: DataFrame, features: Sequence[str], sentinel: float) -> DataFrame:
+    """Turn the missing-value code into null in the listed features (so those rows drop out)."""
+    return df.select(
+        *[
+            F.when(F.col(c) != F.lit(sentinel), F.col(c)).alias(c) if c in features else F.col(c)
+            for c in df.columns
+        ]
+    )
+
+
+def training_table(
+    df: DataFrame, label: str = LABEL, ids: Sequence[str] = ()
+) -> tuple[DataFrame, list[str]]:
+    """Labelled rows and every other column (except ``ids``) as a feature, in schema order."""
+    features = [c for c in df.columns if c != label and c not in ids]
+    return df.filter(F.col(label).isNotNull()), features
+
+
 def fit_gbt(
-    df: DataFrame, features: Sequence[str], label: str = LABEL, **params
+    df: DataFrame,
+    features: Sequence[str],
+    label: str = LABEL,
+    sentinel: float | None = None,
+    **params,
 ) -> GBTRegressionModel:
-    """Fit boosted regression trees on the complete rows of ``df``."""
+    """Fit boosted regression trees on the complete rows of ``df``.
+
+    Values are used as delivered unless ``sentinel`` is given, in which case
+    rows holding it in a feature are left out like rows with a null.
+    """
     settings = {**GBT_PARAMS, **params}
+    if sentinel is not None:
+        df = without_sentinels(df, features, sentinel)
     train = assemble(complete_rows(df, features, label), features)
     model = GBTRegressor(featuresCol="features", labelCol=label, **settings).fit(train)
     return model

@@ -6,6 +6,9 @@ job reads only the columns it uses.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
 AREA_RECORDS = "area_records"
@@ -44,3 +47,12 @@ class Tables:
 
     def indicator_groups(self) -> DataFrame:
         return read_table(self.spark, self.tables_dir, INDICATOR_GROUPS)
+
+
+def union_regions(frames: Iterable[DataFrame]) -> DataFrame:
+    """UNION ALL of per-region frames by column name (duplicates kept, numeric types widened).
+
+    Only for callers holding separate frames; reading all regions in one scan
+    gives a single table without unions.
+    """
+    return reduce(DataFrame.unionByName, list(frames))

@@ -105,3 +105,18 @@ def test_named_comparison_keeps_each_row_once(spark, areas, facilities):
     )
     rows = reports.named_area_comparison(rates.area_rates(areas, facilities), named).collect()
     assert [(r["position"], r["FIPS"]) for r in rows] == [(1, "01001")]
+
+
+def test_named_key_can_ignore_suffix_case(spark):
+    df = spark.createDataFrame([("Kessing County",), ("Hill county",)], "c string")
+    got = [r[0] for r in df.select(named_county_key("c", ignore_case=True)).collect()]
+    assert got == ["KESSING", "HILL"]
+
+
+def test_union_regions_keeps_duplicates_and_widens(spark):
+    from arealens.sources.tables import union_regions
+
+    a = spark.createDataFrame([("N", 1)], "STATE string, E_TOTPOP int")
+    b = spark.createDataFrame([(2, "S"), (2, "S")], "E_TOTPOP bigint, STATE string")
+    out = union_regions([a, b])
+    assert dict(out.dtypes)["E_TOTPOP"] == "bigint" and out.count() == 3

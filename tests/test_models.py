@@ -134,3 +134,12 @@ def test_constant_feature_standardizes_to_zero(spark):
     df = spark.createDataFrame([(1.0, 2.0), (1.0, 3.0), (1.0, None)], "a double, b double")
     rows = components.standardize(df, ["a", "b"]).collect()
     assert len(rows) == 2 and all(r["z_a"] == 0.0 for r in rows)
+
+
+def test_sentinel_rows_can_be_left_out(spark):
+    rows = [(float(i % 7), float(i % 7)) for i in range(60)] + [(-999.0, 5.0)] * 5
+    df = spark.createDataFrame(rows, "a double, incarceration_rate double")
+    kept = regression.without_sentinels(df, ["a"], -999)
+    assert regression.complete_rows(kept, ["a"]).count() == 60
+    table, feats = regression.training_table(df.withColumn("FIPS", F.lit("x")), ids=["FIPS"])
+    assert feats == ["a"] and table.count() == 65

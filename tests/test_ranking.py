@@ -72,3 +72,26 @@ def test_approx_ranks_stay_within_a_thousandth(spark, sf001):
             assert (e is None) == (a is None)
             if e is not None:
                 assert abs(e - a) <= 0.001 and 0.0 <= a <= 1.0
+
+
+def test_approx_index_job_obeys_the_error_and_order_laws(spark, odd_dir):
+    from arealens.plans import jobs
+
+    exact = {r["FIPS"]: r for r in jobs.index_percentile_ranks(spark, odd_dir).collect()}
+    approx = {r["FIPS"]: r for r in jobs.approx_index_ranks(spark, odd_dir).collect()}
+    frame = {
+        r["FIPS"]: r
+        for r in index_frame(read_table(spark, odd_dir, "area_records")).collect()
+    }
+    assert set(approx) == set(exact)
+    for col in [c for c in next(iter(exact.values())).asDict() if c != "FIPS"]:
+        pairs = []
+        for fips, r in approx.items():
+            e, a = exact[fips][col], r[col]
+            assert (e is None) == (a is None), (col, fips)
+            if e is not None:
+                assert abs(e - a) <= 0.001 and 0.0 <= a <= 1.0, (col, fips, e, a)
+                value = frame[fips]["EP_" + col[4:]]
+                pairs.append((-value if col == "EPL_PCI" else value, a))
+        pairs.sort()
+        assert all(x[1] <= y[1] for x, y in zip(pairs, pairs[1:])), col
