@@ -167,3 +167,41 @@ SELECT a.STATE, a.COUNTY, a.FIPS, a.E_TOTPOP, t.COUNTY AS facility_county, t.TOT
 FROM cur a JOIN ctot t ON a.STATE = t.region AND upper(a.COUNTY) = upper(trim(t.COUNTY, ' '))
 WHERE a.E_TOTPOP IS NOT NULL AND a.E_TOTPOP <> 0"""
 )
+
+
+def facility_occupancy_by_region(facilities: DataFrame, missing: int = -999) -> DataFrame:
+    """Current facility population against capacity per region.
+
+    Uses each facility's latest version only, so reloads and superseded
+    versions are not counted; facilities count when both population and
+    capacity are known and positive.
+    """
+    cur = current_facility_frame(
+        facilities, ["properties_POPULATION", "properties_CAPACITY", "file_name"]
+    )
+    pop, cap = F.col("properties_POPULATION"), F.col("properties_CAPACITY")
+    known = pop.isNotNull() & (pop > 0) & cap.isNotNull() & (cap > 0) & (cap != F.lit(missing))
+    return (
+        cur.filter(known)
+        .groupBy("region")
+        .agg(
+            F.count(F.lit(1)).alias("facilities"),
+            F.sum(pop).cast("long").alias("population"),
+            F.sum(cap).cast("long").alias("capacity"),
+        )
+        .withColumn("occupancy", F.try_divide(F.col("population").cast("double"), F.col("capacity").cast("double")))
+    )
+
+
+# Current population against capacity per region.
+FACILITY_OCCUPANCY_BY_REGION_SQL = "WITH" + FACILITY_ROWS_SQL + r""",
+fc AS (
+  SELECT * FROM (
+    SELECT id, region, properties_POPULATION AS pop, properties_CAPACITY AS cap,
+           row_number() OVER (PARTITION BY id ORDER BY file_time DESC) AS _rn
+    FROM (SELECT *, upper(regexp_extract(file_name, '^prison_boundaries_geo\.(.*)\.raw_data\.json$', 1))
+                    AS region FROM facility_records)) WHERE _rn = 1
+)
+SELECT region, count(*) AS facilities, CAST(sum(pop) AS BIGINT) AS population,
+       CAST(sum(cap) AS BIGINT) AS capacity, sum(pop)::DOUBLE / sum(cap)::DOUBLE AS occupancy
+FROM fc WHERE pop > 0 AND cap > 0 GROUP BY region"""

@@ -123,3 +123,30 @@ def facility_join_keys(facilities: DataFrame) -> DataFrame:
         .distinct()
         .withColumn("county_key", facility_county_key("COUNTY"))
     )
+
+
+def facility_type_totals(facilities: DataFrame) -> DataFrame:
+    """Usable facility population per region and facility type (STATE, COUNTY, LOCAL, ...).
+
+    Separates state prisons from local jails and federal facilities behind the
+    county totals; a null type forms its own group.
+    """
+    rows = facilities.select(
+        facility_region("file_name").alias("region"),
+        prop(facilities, "TYPE").alias("facility_type"),
+        prop(facilities, "POPULATION").alias("POPULATION"),
+    ).filter(usable_population())
+    return rows.groupBy("region", "facility_type").agg(
+        F.sum("POPULATION").cast("long").alias("TOTAL_PRISON_POP"),
+        F.count(F.lit(1)).alias("facility_rows"),
+    )
+
+
+# Usable population per region and facility type.
+FACILITY_TYPE_TOTALS_SQL = r"""
+SELECT upper(regexp_extract(file_name, '^prison_boundaries_geo\.(.*)\.raw_data\.json$', 1)) AS region,
+       properties_TYPE AS facility_type,
+       CAST(sum(properties_POPULATION) AS BIGINT) AS TOTAL_PRISON_POP, count(*) AS facility_rows
+FROM facility_records
+WHERE properties_POPULATION IS NOT NULL AND properties_POPULATION <> -999 AND properties_POPULATION <> 0
+GROUP BY 1, 2"""

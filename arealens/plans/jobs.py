@@ -415,3 +415,13 @@ def ingest_facility_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Validate delivered facility records; write usable, quarantined and per-file counts."""
     out = session.new_run_dir(spark, "ingest_facility_files")
     return ingest.ingest_facility_files(spark, Tables(spark, tables_dir).facilities(), out)
+
+
+def facility_type_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Usable facility population per region and facility type."""
+    return facilities.facility_type_totals(Tables(spark, tables_dir).facilities())
+
+
+def facility_occupancy_by_region(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current facility population against capacity per region."""
+    return current.facility_occupancy_by_region(Tables(spark, tables_dir).facilities())

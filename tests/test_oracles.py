@@ -66,6 +66,8 @@ CASES = [
     (jobs.model_feature_table, features.MODEL_FEATURE_TABLE_SQL, None),
     (jobs.ingest_area_files, ingest.INGEST_AREA_FILES_SQL, None),
     (jobs.ingest_facility_files, ingest.INGEST_FACILITY_FILES_SQL, None),
+    (jobs.facility_type_totals, facilities.FACILITY_TYPE_TOTALS_SQL, None),
+    (jobs.facility_occupancy_by_region, current.FACILITY_OCCUPANCY_BY_REGION_SQL, None),
 ]
 
 
