@@ -125,28 +125,43 @@ def current_facility_records(facilities: DataFrame) -> DataFrame:
     return cur.select("id", "FID", "region", "COUNTY", "POPULATION", "STATUS", "file_time", "versions")
 
 
-def upsert_current_areas(
-    current: DataFrame | None, ledger: DataFrame | None, delivery: DataFrame
+def upsert_latest(
+    current: DataFrame | None,
+    ledger: DataFrame | None,
+    delivery: DataFrame,
+    key: str,
+    order: Sequence[str],
+    version: str,
 ) -> tuple[DataFrame, DataFrame]:
-    """Apply one area delivery to a current table and its (FIPS, _id) version ledger.
+    """Apply one delivery to a current table and its (key, version) ledger.
 
-    ``current`` holds full latest records (the output of ``current_area_frame``
-    without ``versions``); ``ledger`` holds distinct (FIPS, _id).  Returns the
-    new current table with ``versions`` and the new ledger.  Applying the same
-    delivery twice gives the same tables: the latest record and the set of ids
-    do not change.
+    ``current`` holds the latest full record per key (without ``versions``);
+    ``ledger`` holds the distinct (key, version) pairs seen so far.  Returns
+    the new current table with ``versions`` and the new ledger.  Applying the
+    same delivery twice gives the same tables, and a delivery older than the
+    current record never replaces it.
     """
-    cols = [c for c in delivery.columns]
+    cols = list(delivery.columns)
     merged = delivery if current is None else current.select(*cols).unionByName(delivery)
-    new_ledger_rows = delivery.select("FIPS", "_id")
-    new_ledger = (
-        new_ledger_rows if ledger is None else ledger.unionByName(new_ledger_rows)
-    ).distinct()
-    latest = latest_per_key(
-        merged, ["FIPS"], ["file_time", "_id"], [c for c in cols if c not in ("FIPS",)]
-    )
-    versions = new_ledger.groupBy("FIPS").agg(F.count(F.lit(1)).alias("versions"))
-    return latest.join(versions, "FIPS"), new_ledger
+    seen = delivery.select(key, version)
+    new_ledger = (seen if ledger is None else ledger.unionByName(seen)).distinct()
+    latest = latest_per_key(merged, [key], list(order), [c for c in cols if c != key])
+    versions = new_ledger.groupBy(key).agg(F.count(F.lit(1)).alias("versions"))
+    return latest.join(versions, key), new_ledger
+
+
+def upsert_current_areas(
+    current: DataFrame | None, ledger: DataFrame | None, delivery: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """Apply an area delivery: latest record per FIPS, versions = distinct _id."""
+    return upsert_latest(current, ledger, delivery, "FIPS", ["file_time", "_id"], "_id")
+
+
+def upsert_current_facilities(
+    current: DataFrame | None, ledger: DataFrame | None, delivery: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """Apply a facility delivery: latest version per id, versions = distinct file_time."""
+    return upsert_latest(current, ledger, delivery, "id", ["file_time"], "file_time")
 
 
 # The current facility table.

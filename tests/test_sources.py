@@ -115,3 +115,13 @@ def test_upsert_is_idempotent_and_ignores_late_old_versions(spark):
     cur2, _ = current.upsert_current_areas(cur.drop("versions"), ledger, old)
     twice = sorted(tuple(r) for r in cur2.select("FIPS", "_id", "E_TOTPOP", "versions").collect())
     assert once == twice == [("01", "b", 20, 2), ("02", "c", 5, 1)]
+
+
+def test_facility_upsert_keeps_latest_version(spark):
+    t1, t2 = dt.datetime(2024, 1, 1), dt.datetime(2024, 6, 1)
+    schema = "id bigint, file_time timestamp, properties_POPULATION bigint"
+    newer = spark.createDataFrame([(7, t2, 40)], schema)
+    older = spark.createDataFrame([(7, t1, 10), (7, t1, 10)], schema)
+    cur, ledger = current.upsert_current_facilities(None, None, newer)
+    cur, ledger = current.upsert_current_facilities(cur.drop("versions"), ledger, older)
+    assert [tuple(r) for r in cur.select("id", "properties_POPULATION", "versions").collect()] == [(7, 40, 2)]
