@@ -64,7 +64,7 @@ def _indicator_value(x: str) -> Column:
     return F.when(valid, F.lit(0.0) - v if x in REVERSED_INDICATORS else v)
 
 
-def indicator_rank_units(frame: DataFrame, buckets: int = 64) -> DataFrame:
+def indicator_rank_units(frame: DataFrame, buckets: int | None = None) -> DataFrame:
     """FIPS and EPL_x for the fifteen indicators, in 1/10000 units."""
     values = {f"EPL_{x}": _indicator_value(x) for x in INDEX_INDICATORS}
     return percentile_rank_units(frame, "FIPS", values, UNITS, buckets)
@@ -90,7 +90,7 @@ def theme_sum_units(epl_units: DataFrame) -> DataFrame:
     return epl_units.select("FIPS", *[c.alias(n) for n, c in theme_sum_columns().items()])
 
 
-def sum_rank_units(sum_units: DataFrame, buckets: int = 64) -> DataFrame:
+def sum_rank_units(sum_units: DataFrame, buckets: int | None = None) -> DataFrame:
     """FIPS, RPL_THEME1..4 and RPL_THEMES in units: ranks of the exact sums."""
     values = {r: F.col(s) for s, r in zip(SUM_NAMES, RANK_NAMES)}
     return percentile_rank_units(sum_units, "FIPS", values, UNITS, buckets)

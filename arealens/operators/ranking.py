@@ -34,18 +34,24 @@ from arealens.functions.numeric import half_up_units
 from arealens.session import stage_table
 
 
+# Most distinct values one ranking window should hold; more are cut into buckets.
+VALUES_PER_BUCKET = 2_000_000
+
+
 def count_lower(
     df: DataFrame,
     groups: Sequence[str],
     value: str,
-    buckets: int = 64,
+    buckets: int | None = None,
     accuracy: int = 10000,
 ) -> DataFrame:
     """Per (groups, distinct non-null value): ``_lower`` rows strictly below, ``_n`` rows in group.
 
     ``buckets`` only balances the work; any value gives the same exact counts.
-    The distinct-value counts are written once to the checkpoint folder and
-    every later step reads them, so the input plan runs once for them.
+    By default it is chosen from the number of distinct values, so that no
+    window holds more than about ``VALUES_PER_BUCKET`` of them.  The
+    distinct-value counts are written once to the checkpoint folder and every
+    later step reads them, so the input plan runs once for them.
     """
     groups = list(groups)
     counts = stage_table(
@@ -53,6 +59,8 @@ def count_lower(
         df.filter(F.col(value).isNotNull()).groupBy(*groups, value).agg(F.count(F.lit(1)).alias("_c")),
         "value_counts",
     )
+    if buckets is None:
+        buckets = -(-counts.count() // VALUES_PER_BUCKET)
     if not groups:
         counts = counts.withColumn("_g", F.lit(0))
         groups = ["_g"]
@@ -97,7 +105,7 @@ def percentile_rank_units(
     id_col: str,
     values: dict[str, Column],
     scale: int = 10000,
-    buckets: int = 64,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Exact percentile ranks of several columns over all rows, in 1/scale units.
 
@@ -125,43 +133,41 @@ def approx_rank_fractions(
 ) -> DataFrame:
     """Approximate percentile ranks of several columns: ``id_col`` plus one double per name.
 
-    One aggregation builds, per column, a grid of ``grid`` approximate
-    quantiles and the exact count N of non-null values; both are fixed-size and
-    go to the driver.  Each value's share of values strictly below is then read
-    from its column's grid with a vectorised search, scaled by N / (N - 1) to
-    the exact rank's normalisation, and clamped to [0, 1].  With the defaults
-    the error is below 0.001 for any N >= 2.
+    One grouped aggregation over the unpivoted values builds, per column, a
+    grid of ``grid`` approximate quantiles and the exact count N of non-null
+    values; both are fixed-size and go to the driver.  One vectorised pass (``mapInPandas``) then reads each
+    value's share of values strictly below from its column's grid, scales it
+    by N / (N - 1) to the exact rank's normalisation, clamps it to [0, 1] and
+    rounds it to 4 decimals.  With the defaults the error is below 0.001 for
+    any N >= 2.
     """
     names = list(values)
-    wide = df.select(F.col(id_col), *[values[n].alias(n) for n in names])
+    wide = df.select(F.col(id_col), *[values[n].cast("double").alias(n) for n in names])
     probs = [(i - 0.5) / grid for i in range(1, grid + 1)]
-    stats = wide.agg(
-        *[F.percentile_approx(n, probs, accuracy).alias(f"q_{i}") for i, n in enumerate(names)],
-        *[F.count(n).alias(f"n_{i}") for i, n in enumerate(names)],
-    ).first()
-    sketches = {
-        n: (np.asarray(stats[f"q_{i}"] or [], dtype="float64"), int(stats[f"n_{i}"]))
-        for i, n in enumerate(names)
-    }
-
-    def ranker(name: str):
-        grid_values, count = sketches[name]
-
-        @F.pandas_udf(T.DoubleType())
-        def rank(v: pd.Series) -> pd.Series:
-            if count <= 1 or len(grid_values) == 0:
-                return v.where(v.isna(), 0.0).astype("float64")
-            below = np.searchsorted(grid_values, v.to_numpy(dtype="float64"), side="left")
-            frac = below / float(len(grid_values)) * count / (count - 1)
-            out = pd.Series(np.clip(frac, 0.0, 1.0), index=v.index)
-            return out.where(v.notna(), None).astype("float64")
-
-        return rank
-
-    return wide.select(
-        id_col,
-        *[
-            F.when(F.col(n).isNotNull(), F.round(ranker(n)(F.col(n)), 4)).alias(n)
-            for n in names
-        ],
+    long = wide.unpivot([id_col], names, "_ind", "_v").filter(F.col("_v").isNotNull())
+    stats = long.groupBy("_ind").agg(
+        F.percentile_approx("_v", probs, accuracy).alias("_q"), F.count(F.lit(1)).alias("_n")
+    ).collect()
+    sketches = {n: (np.asarray([], dtype="float64"), 0) for n in names}
+    for row in stats:
+        sketches[row["_ind"]] = (np.asarray(row["_q"], dtype="float64"), int(row["_n"]))
+
+    def rank_batches(batches):
+        for pdf in batches:
+            out = pd.DataFrame({id_col: pdf[id_col]})
+            for name in names:
+                grid_values, count = sketches[name]
+                v = pdf[name].to_numpy(dtype="float64", na_value=np.nan)
+                if count <= 1 or len(grid_values) == 0:
+                    frac = np.zeros(len(v))
+                else:
+                    below = np.searchsorted(grid_values, v, side="left")
+                    frac = np.clip(below / float(len(grid_values)) * count / (count - 1), 0.0, 1.0)
+                out[name] = np.where(np.isnan(v), np.nan, np.round(frac, 4))
+            yield out
+
+    schema = T.StructType(
+        [wide.schema[id_col]] + [T.StructField(n, T.DoubleType()) for n in names]
     )
+    ranked = wide.mapInPandas(rank_batches, schema)
+    return ranked.select(id_col, *[F.nanvl(F.col(n), F.lit(None)).alias(n) for n in names])

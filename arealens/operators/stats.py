@@ -95,7 +95,7 @@ def rate_by_vulnerability_decile(rates: DataFrame) -> DataFrame:
     )
 
 
-def rate_percentile_within_region(rates: DataFrame, buckets: int = 64) -> DataFrame:
+def rate_percentile_within_region(rates: DataFrame, buckets: int | None = None) -> DataFrame:
     """Each rates row's share of its region's rows with a strictly lower rate, over (m - 1)."""
     lower = count_lower(rates, ["STATE"], "incarceration_rate", buckets=buckets)
     joined = rates.join(lower, ["STATE", "incarceration_rate"], "left")
