@@ -303,21 +303,26 @@ def train_test_assignment(spark: SparkSession, tables_dir: str) -> DataFrame:
     return features.train_test_assignment(_features(spark, tables_dir))
 
 
+def _model_input(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The feature table written once to the checkpoint folder for iterative fitting."""
+    return session.stage_table(spark, _features(spark, tables_dir), "model_input")
+
+
 def gbt_importances_all(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Boosted-tree feature importances of all thirteen indicators, fitted on all rows."""
-    model = regression.fit_gbt(_features(spark, tables_dir), MODEL_FEATURES)
+    model = regression.fit_gbt(_model_input(spark, tables_dir), MODEL_FEATURES)
     return regression.importances_frame(spark, model, MODEL_FEATURES)
 
 
 def gbt_tree_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Weight, depth and size of each tree of the all-indicator ensemble."""
-    model = regression.fit_gbt(_features(spark, tables_dir), MODEL_FEATURES)
+    model = regression.fit_gbt(_model_input(spark, tables_dir), MODEL_FEATURES)
     return regression.tree_summary(spark, model)
 
 
 def gbt_test_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Predicted rates of the test areas from the all-indicator model fitted on all rows."""
-    table = _features(spark, tables_dir)
+    table = _model_input(spark, tables_dir)
     model = regression.fit_gbt(table, MODEL_FEATURES)
     test = features.with_split(table).filter("split = 'test'")
     return regression.predict(model, test, MODEL_FEATURES).select(
@@ -327,7 +332,7 @@ def gbt_test_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def regression_test_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accuracy on test areas of the all-indicator model fitted on train areas only."""
-    table = features.with_split(_features(spark, tables_dir))
+    table = features.with_split(_model_input(spark, tables_dir))
     model = regression.fit_gbt(table.filter("split = 'train'"), MODEL_FEATURES)
     scored = regression.predict(model, table.filter("split = 'test'"), MODEL_FEATURES)
     return regression.regression_metrics(scored)
