@@ -120,3 +120,19 @@ def test_union_regions_keeps_duplicates_and_widens(spark):
     b = spark.createDataFrame([(2, "S"), (2, "S")], "E_TOTPOP bigint, STATE string")
     out = union_regions([a, b])
     assert dict(out.dtypes)["E_TOTPOP"] == "bigint" and out.count() == 3
+
+
+def test_a_county_holding_a_third_of_all_rows_is_summed_exactly(spark):
+    # Made-up skewed delivery: one county carries a third of the facility rows.
+    hot = [(i, "prison_boundaries_geo.North.raw_data.json", "KENT", 2, T0) for i in range(3000)]
+    rest = [(3000 + i, "prison_boundaries_geo.North.raw_data.json", f"C{i % 500}", 1, T0) for i in range(6000)]
+    facs = spark.createDataFrame(
+        hot + rest,
+        "id bigint, file_name string, properties_COUNTY string, properties_POPULATION bigint, file_time timestamp",
+    ).withColumn("properties_FID", F.col("id")).withColumn("properties_STATUS", F.lit("OPEN")).repartition(16)
+    areas = spark.createDataFrame(
+        [("NORTH", "Kent", "01001", 1000)] + [("NORTH", f"c{i}", f"1{i:04d}", 100) for i in range(500)],
+        "STATE string, COUNTY string, FIPS string, E_TOTPOP bigint",
+    )
+    got = {r["FIPS"]: r["TOTAL_PRISON_POP"] for r in rates.area_rates(areas, facs).collect()}
+    assert got["01001"] == 6000 and len(got) == 501 and got["10000"] == 12

@@ -95,3 +95,11 @@ def test_approx_index_job_obeys_the_error_and_order_laws(spark, odd_dir):
                 pairs.append((-value if col == "EPL_PCI" else value, a))
         pairs.sort()
         assert all(x[1] <= y[1] for x, y in zip(pairs, pairs[1:])), col
+
+
+def test_all_missing_column_gets_no_ranks(spark):
+    df = spark.createDataFrame([("a", None, 1.0), ("b", None, 2.0)], "id string, x double, y double")
+    got = {r["id"]: (r["x"], r["y"]) for r in percentile_rank_units(df, "id", {"x": F.col("x"), "y": F.col("y")}).collect()}
+    assert got == {"a": (None, 0), "b": (None, 10000)}
+    approx = {r["id"]: (r["x"], r["y"]) for r in approx_rank_fractions(df, "id", {"x": F.col("x"), "y": F.col("y")}).collect()}
+    assert approx == {"a": (None, 0.0), "b": (None, 1.0)}
