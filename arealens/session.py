@@ -16,7 +16,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 def checkpoint_root(spark: SparkSession) -> str:
     """Return the session's checkpoint folder, setting one only for local sessions."""
-    sc = spark.sparkContext
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        sc = None
+    if sc is None:
+        configured = spark.conf.get("spark.checkpoint.dir", None)
+        if not configured:
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; set it to a folder shared by all executors"
+            )
+        return configured
     current = sc.getCheckpointDir()
     if current:
         return current

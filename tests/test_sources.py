@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from arealens.operators import current
 from arealens.sources import ingest
 from arealens.sources.json_files import read_area_json, read_facility_json
-from arealens.sources.schemas import AREA_RECORD_FIELDS, require_schema
+from arealens.sources.schemas import AREA_RECORD_FIELDS
 from arealens.sources.tables import read_table
 
 
