@@ -70,7 +70,13 @@ def publish_current_facilities(facilities: DataFrame, out_dir: str) -> None:
 
 
 def publish_composite_index(areas: DataFrame, out_dir: str) -> str:
-    """Write the recomputed index, one row per area; returns its folder."""
-    path = f"{out_dir.rstrip('/')}/composite_index"
-    index.composite_index(index.index_frame(areas)).write.parquet(path)
-    return path
+    """Write the recomputed index, one row per area; returns its folder.
+
+    The current record of each area is written first (``index_frame``) and
+    every ranking pass reads it, so the merge of repeated deliveries runs once.
+    """
+    out = out_dir.rstrip("/")
+    index.index_frame(areas).write.parquet(f"{out}/index_frame")
+    frame = areas.sparkSession.read.parquet(f"{out}/index_frame")
+    index.composite_index(frame).write.parquet(f"{out}/composite_index")
+    return f"{out}/composite_index"

@@ -240,7 +240,9 @@ def index_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def delivered_index_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Disagreements between the recomputed and the delivered index, per column."""
-    frame = _index_frame(spark, tables_dir, index.DELIVERED_CHECK_COLUMNS)
+    frame = session.stage_table(
+        spark, _index_frame(spark, tables_dir, index.DELIVERED_CHECK_COLUMNS), "index_frame"
+    )
     return index.delivered_index_check(frame)
 
 
