@@ -111,6 +111,7 @@ def gbt_importances_by_group(
     groups: dict[str, list[str]],
     label: str = LABEL,
     parallelism: int = 4,
+    stage: bool = True,
 ) -> DataFrame:
     """One model per feature group over one staged input; (group, position, feature, importance).
 
@@ -119,11 +120,14 @@ def gbt_importances_by_group(
     once and each fit starts from a short lineage sized by the data.  The
     fits are independent Spark jobs and are submitted from ``parallelism``
     driver threads, so small fits share the executors instead of queueing.
+    Pass ``stage=False`` when ``table`` is already read from written files.
     """
     needed = []
     for cols in groups.values():
         needed += [c for c in cols if c not in needed]
-    prepared = stage_table(spark, table.select(label, *needed), "model_input")
+    prepared = table.select(label, *needed)
+    if stage:
+        prepared = stage_table(spark, prepared, "model_input")
 
     def fit(item):
         name, cols = item

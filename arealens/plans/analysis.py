@@ -45,7 +45,7 @@ def run_rate_reports(
     reports.named_area_comparison(central, named).write.parquet(f"{out}/named")
 
     table = central.select("FIPS", "STATE", "COUNTY", "incarceration_rate", *MODEL_FEATURES)
-    regression.gbt_importances_by_group(spark, table, groups).write.parquet(
+    regression.gbt_importances_by_group(spark, table, groups, stage=False).write.parquet(
         f"{out}/theme_feature_importances"
     )
 
