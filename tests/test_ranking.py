@@ -103,3 +103,12 @@ def test_all_missing_column_gets_no_ranks(spark):
     assert got == {"a": (None, 0), "b": (None, 10000)}
     approx = {r["id"]: (r["x"], r["y"]) for r in approx_rank_fractions(df, "id", {"x": F.col("x"), "y": F.col("y")}).collect()}
     assert approx == {"a": (None, 0.0), "b": (None, 1.0)}
+
+
+def test_many_buckets_give_the_same_index_ranks(spark, sf001):
+    from arealens.operators.index import indicator_rank_units
+
+    frame = index_frame(read_table(spark, sf001, "area_records"))
+    one = sorted(tuple(r) for r in indicator_rank_units(frame, buckets=1).collect())
+    many = sorted(tuple(r) for r in indicator_rank_units(frame, buckets=16).collect())
+    assert one == many
