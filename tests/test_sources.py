@@ -125,3 +125,19 @@ def test_facility_upsert_keeps_latest_version(spark):
     cur, ledger = current.upsert_current_facilities(None, None, newer)
     cur, ledger = current.upsert_current_facilities(cur.drop("versions"), ledger, older)
     assert [tuple(r) for r in cur.select("id", "properties_POPULATION", "versions").collect()] == [(7, 40, 2)]
+
+
+def test_json_files_ingest_end_to_end(spark):
+    folder = tempfile.mkdtemp(prefix="arealens-json-")
+    # Made-up facility features for the test: one usable, one unknown, one without county.
+    feats = [
+        {"id": 1, "type": "Feature", "properties": {"COUNTY": "KENT", "POPULATION": 30}},
+        {"id": 2, "type": "Feature", "properties": {"COUNTY": "KENT", "POPULATION": -999}},
+        {"id": 3, "type": "Feature", "properties": {"COUNTY": None, "POPULATION": 5}},
+    ]
+    path = _write(folder, "prison_boundaries_geo.Glass Ridge.raw_data.json", feats)
+    out = tempfile.mkdtemp(prefix="arealens-ingest-")
+    counts = ingest.ingest_facility_json(spark, [path], out).collect()
+    assert [(r["region"], r["rows_read"], r["rows_usable"], r["rows_unknown_population"], r["rows_null_county"])
+            for r in counts] == [("GLASS RIDGE", 3, 1, 1, 1)]
+    assert spark.read.parquet(f"{out}/facilities").count() == 1
