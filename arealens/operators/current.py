@@ -11,11 +11,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from arealens.functions.names import facility_region
-from arealens.operators.facilities import FACILITY_ROWS_SQL, facility_rows
+from arealens.functions.names import area_county_key, facility_region
+from arealens.functions.numeric import ratio
+from arealens.operators.facilities import FACILITY_ROWS_SQL, facility_rows, merged_county_totals
 
 # The current record per FIPS in the DuckDB dialect: latest file_time, then greatest _id.
 CURRENT_AREA_SQL = """
@@ -220,3 +221,69 @@ fc AS (
 SELECT region, count(*) AS facilities, CAST(sum(pop) AS BIGINT) AS population,
        CAST(sum(cap) AS BIGINT) AS capacity, sum(pop)::DOUBLE / sum(cap)::DOUBLE AS occupancy
 FROM fc WHERE pop > 0 AND cap > 0 GROUP BY region"""
+
+
+def rate_change_between_deliveries(areas: DataFrame, facilities: DataFrame) -> DataFrame:
+    """Per area delivered at least twice, its rate in the latest and the previous delivery.
+
+    A delivery is one distinct ``_id`` of an area (reloads count once); its
+    rate is the population of all facility spellings matching its county,
+    summed, over its resident count (null without a match or resident count).
+    Both deliveries use the same facility totals, so a change comes from the
+    re-delivered resident count or name.  The two latest deliveries per area
+    are picked with a row-number limit, which Spark applies before the shuffle.
+    """
+    deliveries = latest_per_key(
+        areas, ["FIPS", "_id"], ["file_time"], ["STATE", "COUNTY", "E_TOTPOP"]
+    )
+    order = Window.partitionBy("FIPS").orderBy(F.col("file_time").desc(), F.col("_id").desc())
+    last_two = deliveries.withColumn("_rn", F.row_number().over(order)).filter(F.col("_rn") <= 2)
+    totals = merged_county_totals(facilities).withColumnRenamed("region", "STATE")
+    rated = last_two.withColumn("county_key", area_county_key("COUNTY")).join(
+        totals, ["STATE", "county_key"], "left"
+    ).withColumn(
+        "_rate",
+        F.when(
+            F.col("E_TOTPOP").isNotNull() & (F.col("E_TOTPOP") != 0),
+            ratio("TOTAL_PRISON_POP", "E_TOTPOP"),
+        ),
+    )
+
+    def pick(rn: int, col: str):
+        return F.max(F.when(F.col("_rn") == rn, F.struct(F.col(col).alias("v")))).getField("v")
+
+    paired = rated.groupBy("FIPS").agg(
+        pick(1, "STATE").alias("STATE"),
+        pick(1, "COUNTY").alias("COUNTY"),
+        pick(1, "_id").alias("latest_oid"),
+        pick(2, "_id").alias("previous_oid"),
+        pick(1, "E_TOTPOP").alias("latest_E_TOTPOP"),
+        pick(2, "E_TOTPOP").alias("previous_E_TOTPOP"),
+        pick(1, "_rate").alias("latest_rate"),
+        pick(2, "_rate").alias("previous_rate"),
+    )
+    return paired.filter(F.col("previous_oid").isNotNull()).withColumn(
+        "rate_change", F.col("latest_rate") - F.col("previous_rate")
+    )
+
+
+# Latest against previous delivery of each re-delivered area.
+RATE_CHANGE_BETWEEN_DELIVERIES_SQL = "WITH" + FACILITY_ROWS_SQL + r""",
+mt AS (
+  SELECT region, upper(trim(COUNTY, ' ')) AS k, CAST(sum(POPULATION) AS BIGINT) AS tot
+  FROM usable WHERE COUNTY IS NOT NULL GROUP BY 1, 2
+), d AS (
+  SELECT * FROM (
+    SELECT FIPS, _id, file_time, STATE, COUNTY, E_TOTPOP,
+           row_number() OVER (PARTITION BY FIPS, _id ORDER BY file_time DESC) AS rn0
+    FROM area_records) WHERE rn0 = 1
+), r AS (
+  SELECT d.*, row_number() OVER (PARTITION BY FIPS ORDER BY file_time DESC, _id DESC) AS rn,
+         CASE WHEN E_TOTPOP IS NULL OR E_TOTPOP = 0 THEN NULL
+              ELSE CAST(mt.tot AS DOUBLE) / CAST(E_TOTPOP AS DOUBLE) END AS rate
+  FROM d LEFT JOIN mt ON d.STATE = mt.region AND upper(d.COUNTY) = mt.k
+)
+SELECT a.FIPS, a.STATE, a.COUNTY, a._id AS latest_oid, b._id AS previous_oid,
+       a.E_TOTPOP AS latest_E_TOTPOP, b.E_TOTPOP AS previous_E_TOTPOP,
+       a.rate AS latest_rate, b.rate AS previous_rate, a.rate - b.rate AS rate_change
+FROM r a JOIN r b ON a.FIPS = b.FIPS AND a.rn = 1 AND b.rn = 2"""

@@ -432,3 +432,9 @@ def facility_type_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 def facility_occupancy_by_region(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current facility population against capacity per region."""
     return current.facility_occupancy_by_region(Tables(spark, tables_dir).facilities())
+
+
+def rate_change_between_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rate of each re-delivered area in its latest against its previous delivery."""
+    t = Tables(spark, tables_dir)
+    return current.rate_change_between_deliveries(t.areas(), t.facilities())

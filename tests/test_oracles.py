@@ -68,6 +68,7 @@ CASES = [
     (jobs.ingest_facility_files, ingest.INGEST_FACILITY_FILES_SQL, None),
     (jobs.facility_type_totals, facilities.FACILITY_TYPE_TOTALS_SQL, None),
     (jobs.facility_occupancy_by_region, current.FACILITY_OCCUPANCY_BY_REGION_SQL, None),
+    (jobs.rate_change_between_deliveries, current.RATE_CHANGE_BETWEEN_DELIVERIES_SQL, None),
 ]
 
 
@@ -85,6 +86,7 @@ def test_matches_duckdb(spark, sf001, duck001, job, sql, on):
         (jobs.rate_percentile_within_region, stats.RATE_PERCENTILE_WITHIN_REGION_SQL),
         (jobs.areas_without_facilities, quality.AREAS_WITHOUT_FACILITIES_SQL),
         (jobs.named_area_comparison, reports.NAMED_AREA_COMPARISON_SQL),
+        (jobs.rate_change_between_deliveries, current.RATE_CHANGE_BETWEEN_DELIVERIES_SQL),
     ],
     ids=lambda v: getattr(v, "__name__", "sql"),
 )
