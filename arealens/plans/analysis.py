@@ -8,6 +8,8 @@ start from a short lineage.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,21 +42,26 @@ def run_rate_reports(
     rates.area_rates(areas, facilities, MODEL_FEATURES).write.parquet(f"{out}/area_rates")
     central = spark.read.parquet(f"{out}/area_rates")
 
-    reports.top_rate_areas(central, n).write.parquet(f"{out}/top")
-    reports.bottom_rate_areas(central, n).write.parquet(f"{out}/bottom")
-    reports.named_area_comparison(central, named).write.parquet(f"{out}/named")
-
     table = central.select("FIPS", "STATE", "COUNTY", "incarceration_rate", *MODEL_FEATURES)
-    regression.gbt_importances_by_group(spark, table, groups, stage=False).write.parquet(
-        f"{out}/theme_feature_importances"
-    )
+    writes = [
+        lambda: reports.top_rate_areas(central, n).write.parquet(f"{out}/top"),
+        lambda: reports.bottom_rate_areas(central, n).write.parquet(f"{out}/bottom"),
+        lambda: reports.named_area_comparison(central, named).write.parquet(f"{out}/named"),
+        lambda: regression.gbt_importances_by_group(spark, table, groups, stage=False)
+        .write.parquet(f"{out}/theme_feature_importances"),
+    ]
+    # The reports and the model fits are independent jobs over the written table.
+    with ThreadPoolExecutor(max_workers=len(writes)) as pool:
+        for done in [pool.submit(w) for w in writes]:
+            done.result()
 
     parts = [
         spark.read.parquet(f"{out}/{name}").withColumn("report", F.lit(name))
         for name in ("top", "bottom", "named")
     ]
     combined = parts[0].unionByName(parts[1]).unionByName(parts[2])
-    return combined.select("report", "position", *[c for c in parts[0].columns if c not in ("report", "position")])
+    others = [c for c in parts[0].columns if c not in ("report", "position")]
+    return combined.select("report", "position", *others)
 
 
 def publish_current_areas(areas: DataFrame, out_dir: str) -> None:
