@@ -141,3 +141,27 @@ def test_json_files_ingest_end_to_end(spark):
     assert [(r["region"], r["rows_read"], r["rows_usable"], r["rows_unknown_population"], r["rows_null_county"])
             for r in counts] == [("GLASS RIDGE", 3, 1, 1, 1)]
     assert spark.read.parquet(f"{out}/facilities").count() == 1
+
+
+def test_region_files_give_the_central_table(spark):
+    from arealens.operators import rates
+    from arealens.sources.json_files import read_regions
+
+    areas_dir = tempfile.mkdtemp(prefix="arealens-areas-")
+    facs_dir = tempfile.mkdtemp(prefix="arealens-facs-")
+    # Made-up deliveries for the test: two regions, one name with a space, a shared county name.
+    kent_n = _area_record(1, "GLASS RIDGE", "Kent")
+    kent_n["E_TOTPOP"] = 1000
+    kent_s = _area_record(2, "DUNMERE", "Kent")
+    kent_s["E_TOTPOP"] = 500
+    _write(areas_dir, "svi_county_GISJOIN.Glass Ridge.raw_data.json", [kent_n])
+    _write(areas_dir, "svi_county_GISJOIN.Dunmere.raw_data.json", [kent_s])
+    _write(facs_dir, "prison_boundaries_geo.Glass Ridge.raw_data.json",
+           [{"id": 1, "properties": {"COUNTY": " kent ", "POPULATION": 20}}])
+    _write(facs_dir, "prison_boundaries_geo.Dunmere.raw_data.json",
+           [{"id": 2, "properties": {"COUNTY": "KENT", "POPULATION": 50}},
+            {"id": 3, "properties": {"COUNTY": "KENT", "POPULATION": -999}}])
+    areas, facs = read_regions(spark, areas_dir, facs_dir, ["Glass Ridge", "Dunmere"])
+    got = sorted((r["STATE"], r["TOTAL_PRISON_POP"], r["incarceration_rate"])
+                 for r in rates.area_rates(areas, facs).collect())
+    assert got == [("DUNMERE", 50, 0.1), ("GLASS RIDGE", 20, 0.02)]
