@@ -64,16 +64,24 @@ def count_lower(
     if not groups:
         counts = counts.withColumn("_g", F.lit(0))
         groups = ["_g"]
-    if buckets > 1:
-        probs = [i / buckets for i in range(1, buckets)]
-        bounds = counts.groupBy(*groups).agg(
-            F.percentile_approx(value, probs, accuracy).alias("_bounds")
+    if buckets <= 1:
+        # One range per group: the running count and the group total come from
+        # windows over the same partitioning, so a single shuffle serves both.
+        group = Window.partitionBy(*groups)
+        below = group.orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
+        out = counts.select(
+            *groups, value,
+            F.coalesce(F.sum("_c").over(below), F.lit(0)).cast("long").alias("_lower"),
+            F.sum("_c").over(group).cast("long").alias("_n"),
         )
-        counts = counts.join(bounds, groups).withColumn(
-            "_b", F.size(F.filter("_bounds", lambda x: x < F.col(value)))
-        ).drop("_bounds")
-    else:
-        counts = counts.withColumn("_b", F.lit(0))
+        return out.drop("_g") if "_g" in groups else out
+    probs = [i / buckets for i in range(1, buckets)]
+    bounds = counts.groupBy(*groups).agg(
+        F.percentile_approx(value, probs, accuracy).alias("_bounds")
+    )
+    counts = counts.join(bounds, groups).withColumn(
+        "_b", F.size(F.filter("_bounds", lambda x: x < F.col(value)))
+    ).drop("_bounds")
     below_in_bucket = (
         Window.partitionBy(*groups, "_b").orderBy(value)
         .rowsBetween(Window.unboundedPreceding, -1)
