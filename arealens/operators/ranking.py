@@ -14,6 +14,9 @@ the group in one task, so the count is built in steps that stay distributed:
 
 Each window therefore holds at most one bucket of distinct values, however many
 rows carry them: a value held by a third of all rows is one row after step 1.
+When a group's distinct values fit one window (the usual case), steps 2-4
+collapse into a single window pass that yields both the count below and the
+group total.
 
 Approximate ranks (``approx_rank_fractions``) need only one pass: a quantile
 sketch per group, collected to the driver (its size is fixed by the grid, not by
