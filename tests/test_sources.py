@@ -87,13 +87,30 @@ def test_ingest_rerun_replaces_the_file(spark, sf0001):
     one_file = sorted(first)[0]
     again = facs.filter(F.col("file_name") == one_file)
     ingest.ingest_facility_files(spark, again, out)
-    written = spark.read.parquet(f"{out}/facilities").union(
-        spark.read.parquet(f"{out}/facility_quarantine").drop("reason")
+    written = ingest.read_ingested(spark, out, "facilities").union(
+        ingest.read_ingested(spark, out, "facility_quarantine").drop("reason")
     )
     counts = {r["file_name"]: r["count"] for r in written.groupBy("file_name").count().collect()}
     assert counts == first
 
 
+def test_rerun_without_bad_rows_drops_the_files_old_quarantine(spark, sf0001):
+    out = tempfile.mkdtemp(prefix="arealens-ingest-")
+    areas = read_table(spark, sf0001, "area_records")
+    one_file = sorted(r["file_name"] for r in areas.select("file_name").distinct().collect())[0]
+    mine = areas.filter(F.col("file_name") == one_file)
+    # Made-up corruption for the test: two records of the file get a FIPS with letters.
+    bad = mine.limit(2).withColumn("FIPS", F.lit("12AB"))
+    ingest.ingest_area_files(spark, areas.unionByName(bad), out)
+    assert ingest.read_ingested(spark, out, "area_quarantine").count() == 2
+    # The file is delivered again, corrected: nothing of it is quarantined any more.
+    again = ingest.ingest_area_files(spark, mine, out).collect()
+    assert [r["rows_quarantined"] for r in again] == [0]
+    assert ingest.read_ingested(spark, out, "area_quarantine").count() == 0
+    accepted = ingest.read_ingested(spark, out, "areas").filter(F.col("file_name") == one_file)
+    assert accepted.count() == again[0]["rows_accepted"] == mine.count()
+
+
 def test_ingest_quarantines_bad_area_rows(spark, sf0001):
     areas = read_table(spark, sf0001, "area_records")
     bad = areas.limit(2).withColumn("FIPS", F.lit("12AB"))
