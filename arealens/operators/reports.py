@@ -6,6 +6,8 @@ in the final merge, so no full sort or single-task shuffle of the table.
 Per-region top-n uses ``row_number() <= n`` over a region window; Spark plans a
 partial WindowGroupLimit before the shuffle, so even a region holding a large
 share of all rows sends at most n rows per task.
+The named-area report, which has no n, numbers distinct rows and expands
+copies in parallel (``with_positions_over_copies``).
 Ties are broken on FIPS so results do not depend on partitioning.
 """
 
@@ -154,14 +156,52 @@ def named_rate_rows(rates: DataFrame, named: DataFrame) -> DataFrame:
     return keyed.join(keys, ["_sk", "_ck"], "left_semi").drop("_sk", "_ck")
 
 
+# Most positions one task hands out when a row has many identical copies.
+POSITIONS_PER_CHUNK = 1_000_000
+
+
+def with_positions_over_copies(
+    df: DataFrame, order: Sequence[Column], chunk: int = POSITIONS_PER_CHUNK
+) -> DataFrame:
+    """Add a 1-based ``position`` in ``order`` to every row, copies included.
+
+    Identical rows are interchangeable, so they are first counted as one row
+    (a partial aggregation before the shuffle).  Only the distinct rows meet in
+    the ordered pass that gives each its first position; each is then expanded
+    back into its copies in chunks of at most ``chunk`` positions, which are
+    spread over the shuffle partitions.  One row copied a great many times
+    therefore costs one row in the ordered pass and many small tasks after it.
+    """
+    columns = df.columns
+    distinct = df.groupBy(*columns).agg(F.count(F.lit(1)).alias("_copies"))
+    earlier = Window.orderBy(*order, *[F.col(c).asc() for c in columns]).rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    first = distinct.withColumn(
+        "_first", F.coalesce(F.sum("_copies").over(earlier), F.lit(0)) + 1
+    )
+    chunks = first.withColumn(
+        "_chunk",
+        F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("_copies") - 1) / chunk))),
+    )
+    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    lo = F.col("_first") + F.col("_chunk") * chunk
+    hi = F.least(F.col("_first") + F.col("_copies") - 1, lo + (chunk - 1))
+    return (
+        chunks.repartition(partitions, "_first", "_chunk")
+        .select(*columns, F.explode(F.sequence(lo, hi)).alias("position"))
+        .select("position", *columns)
+    )
+
+
 def named_area_comparison(rates: DataFrame, named: DataFrame) -> DataFrame:
     """Rates of the typed areas sorted by rate descending, with positions.
 
-    The position needs one ordered pass over the matched rows; their number is
-    bounded by the request list times the rows of each requested area.
+    Positions are given over distinct matched rows and expanded back into
+    copies in parallel, so no task numbers all copies of a requested area.
     """
     kept = named_rate_rows(rates.select(*REPORT_COLUMNS), named)
-    return with_position(kept, _order("incarceration_rate", True)).select(
+    return with_positions_over_copies(kept, _order("incarceration_rate", True)).select(
         "position", *REPORT_COLUMNS
     )
 

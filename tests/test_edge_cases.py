@@ -136,3 +136,22 @@ def test_a_county_holding_a_third_of_all_rows_is_summed_exactly(spark):
     )
     got = {r["FIPS"]: r["TOTAL_PRISON_POP"] for r in rates.area_rates(areas, facs).collect()}
     assert got["01001"] == 6000 and len(got) == 501 and got["10000"] == 12
+
+
+def test_positions_over_copies_match_a_plain_numbering(spark):
+    # Made-up report rows for the test: one row copied many times, ties on rate, a null FIPS.
+    rows = (
+        [("A", "01", 0.5)] * 23
+        + [("B", "02", 0.5), ("C", "03", 0.9), ("D", None, 0.5), ("E", "04", 0.1)] * 2
+        + [("F", "05", 0.7)]
+    )
+    df = spark.createDataFrame(rows, "COUNTY string, FIPS string, incarceration_rate double")
+    order = [F.col("incarceration_rate").desc(), F.col("FIPS").asc()]
+    got = reports.with_positions_over_copies(df, order, chunk=4).collect()
+    assert sorted(r["position"] for r in got) == list(range(1, len(rows) + 1))
+    by_position = [(r["incarceration_rate"], r["FIPS"], r["COUNTY"]) for r in sorted(got, key=lambda r: r["position"])]
+    expected = sorted(
+        ((rate, fips, county) for county, fips, rate in rows),
+        key=lambda t: (-t[0], t[1] is not None, t[1] or "", t[2]),
+    )
+    assert by_position == expected
