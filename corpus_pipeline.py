@@ -7,7 +7,11 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from arealens.llm.decontamination import drop_contaminated
+from arealens.llm.mixing import mix_documents
+from arealens.llm.near_duplicates import keep_one_per_group
 from arealens.llm.quality import keep_usual_documents
+from arealens.llm.sharding import shard_documents
 from arealens.session import stage_table
 
 
@@ -16,9 +20,34 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
     return keep_usual_documents(docs)
 
 
+def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Keep one document of each group of near duplicates."""
+    return keep_one_per_group(docs)
+
+
+def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Remove documents that hold an item of the benchmark table."""
+    benchmark = spark.read.parquet(os.path.join(tables_dir, "benchmark.parquet"))
+    return drop_contaminated(docs, benchmark)
+
+
+def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Bring the sources to their target weights; a document may be repeated."""
+    return mix_documents(docs)
+
+
+def shard_rows(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Give every row its shard and its slot there."""
+    return shard_documents(docs).select("row.*", "size", "shard", "slot")
+
+
 #: Each stage takes what the one before it kept; all but the last return the documents' columns.
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [
     ("quality rules", drop_low_quality),
+    ("near duplicates", drop_near_duplicates),
+    ("benchmark decontamination", drop_benchmark_passages),
+    ("source mix", mix_sources),
+    ("shards", shard_rows),
 ]
 
 
