@@ -41,13 +41,13 @@ TREES = 20
 DEPTH = 6
 #: Neighbours on one side that share at least this many values are candidates.
 MIN_PREFIX = 2
-NEIGHBOURS = 3
+NEIGHBOURS = 2
 #: Documents that are this similar to a group without belonging to it look further, this far.
 CLOSE_PERCENT = 60
 WIDE_NEIGHBOURS = 64
-#: MinHash values that linked documents have in common at the least: four standard
-#: deviations below the mean at the lowest similarity of a link.
-_SPREAD = 4.0
+#: There, a pair needs as many common MinHash values as the least similar link has on
+#: average, less this many standard deviations; 2.5 lets one such link in 160 slip.
+SKETCH_DEVIATIONS = 2.5
 
 _rng = np.random.Generator(np.random.PCG64(20240229))
 _FACTORS = _rng.integers(0, 1 << 32, TREES * DEPTH, dtype=np.uint64).astype(np.uint32) | np.uint32(1)
@@ -232,7 +232,7 @@ def _link_documents(docs: DataFrame, nodes: DataFrame, width: int, min_percent:
         )
     )
     share, values = min_percent / 100, TREES * DEPTH
-    min_common = int(values * share - _SPREAD * (values * share * (1 - share)) ** 0.5)
+    min_common = int(values * share - SKETCH_DEVIATIONS * (values * share * (1 - share)) ** 0.5)
     wide = candidate_pairs(grouped, WIDE_NEIGHBOURS, max(min_common, 1)).join(pairs, ["a", "b"], "left_anti")
     wide = stage_table(spark, wide, "candidates")
     more = compare_pairs(docs, wide, width, min_percent).where("linked").select("a", "b")
