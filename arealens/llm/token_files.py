@@ -17,6 +17,7 @@ from __future__ import annotations
 import hashlib
 import os
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -34,7 +35,7 @@ TRAINING_DOCS = 400
 TRAINING_CHARS = 20_000
 DICTIONARY_BYTES = 64 << 10
 
-#: Words whose ids a task remembers before it starts anew.
+#: Words whose ids a worker process remembers, over all its tasks, before it starts anew.
 _REMEMBERED = 1_000_000
 _ROWS = 500
 
@@ -65,10 +66,18 @@ class Encoder:
         return [b"".join(map(self.known.__getitem__, words)) + self.end for words in texts]
 
 
+@lru_cache(maxsize=1)
+def shared_encoder(path: str) -> Encoder:
+    """The process's encoder: words that an earlier task encoded are still known."""
+    return Encoder(path)
+
+
 def train_dictionary(docs: DataFrame, tokenizer: str) -> bytes:
     """A zstandard dictionary from the id arrays of a bounded, fixed choice of documents."""
     short = docs.select("text").where(F.length("text") <= TRAINING_CHARS)
-    rows = short.orderBy(F.xxhash64("text"), "text").limit(TRAINING_DOCS).collect()
+    chosen = short.select(F.xxhash64("text").alias("place")).distinct().orderBy("place").limit(TRAINING_DOCS)
+    last = chosen.agg(F.max("place")).first()[0]
+    rows = short.where(F.xxhash64("text") <= (last or 0)).distinct().orderBy("text").collect()
     samples = Encoder(tokenizer).encode([r.text for r in rows])
     if len(samples) < TRAINING_DOCS:  # too few to train on: the samples themselves serve
         return b"".join(samples)[-DICTIONARY_BYTES:] or bytes(8)
@@ -80,7 +89,7 @@ _INDEX = "file string, dtype string, doc_id bigint, offset bigint, length bigint
 
 def _write(folder: str, tokenizer: str, dictionary: bytes):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, path = Encoder(tokenizer), None
+        encoder, path = shared_encoder(tokenizer), None
         shared = zstandard.ZstdCompressionDict(dictionary)
         frames = zstandard.ZstdCompressor(level=3, dict_data=shared)
         before = 0
