@@ -36,7 +36,7 @@ from pyspark.sql import functions as F
 from arealens.llm.words import column_words, mix, shingles
 from arealens.session import stage_table
 
-CHUNK_WORDS = 5_000_000
+CHUNK_WORDS = 2_500_000
 FOLDS = 5
 #: Texts of this fold are scored only; the weights are learned on those of the next.
 SCORED_FOLD = 1
