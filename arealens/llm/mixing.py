@@ -132,20 +132,24 @@ def source_cuts(docs: DataFrame) -> DataFrame:
     )
 
 
+#: The column that :func:`count_copies` adds; its name clashes with none in use.
+_MIX = "mix of row"
+
+
 def count_copies(docs: DataFrame) -> DataFrame:
-    """``docs`` with the struct ``mix``: how often each row is taken, and its source's figures."""
+    """``docs`` with a struct: how often each row is taken, and its source's figures."""
     figures = F.struct("source_size", "target", "rounds", "last_place")
-    cuts = source_cuts(docs).select(F.col("source").alias("name of source"), figures.alias("mix"))
+    cuts = source_cuts(docs).select(F.col("source").alias("name of source"), figures.alias(_MIX))
     joined = docs.join(cuts, docs["source"].eqNullSafe(cuts["name of source"])).drop("name of source")
-    one_more = (queue_place() <= F.col("mix.last_place")).cast("int")
-    copies = F.coalesce(F.col("mix.rounds") + one_more, F.lit(0))
-    return joined.withColumn("mix", F.col("mix").withField("copies", copies))
+    one_more = (queue_place() <= F.col(_MIX)["last_place"]).cast("int")
+    copies = F.coalesce(F.col(_MIX)["rounds"] + one_more, F.lit(0))
+    return joined.withColumn(_MIX, F.col(_MIX).withField("copies", copies))
 
 
 def mix_documents(docs: DataFrame) -> DataFrame:
     """The mixed corpus: each row of ``docs`` as often as the mix takes it."""
-    counted = count_copies(docs.select("*")).where("mix.copies > 0")
-    repeats = F.explode(F.array_repeat(F.lit(True), F.col("mix.copies"))).alias("copy of row")
+    counted = count_copies(docs).where(F.col(_MIX)["copies"] > 0)
+    repeats = F.explode(F.array_repeat(F.lit(True), F.col(_MIX)["copies"])).alias("copy of row")
     return counted.select(*docs.columns, repeats).drop("copy of row")
 
 
@@ -156,7 +160,7 @@ def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     return count_copies(docs.select("doc_id", "text", "source")).select(
         "doc_id",
         size.alias("size"),
-        "mix.source_size",
-        "mix.target",
-        (size * F.col("mix.copies")).alias("taken"),
+        F.col(_MIX)["source_size"].alias("source_size"),
+        F.col(_MIX)["target"].alias("target"),
+        (size * F.col(_MIX)["copies"]).alias("taken"),
     )

@@ -132,8 +132,8 @@ def base_failed(prefix: str = "") -> Column:
 
 def _distance(prefix: str = "") -> Column:
     """Squared Mahalanobis distance of a row from its group's centre."""
-    gap = [F.col(prefix + c) - F.col("centre")[i] for i, c in enumerate(FEATURES)]
-    terms = [gap[i] * gap[j] * F.col("precision")[k] for k, (i, j) in enumerate(_PAIRS)]
+    gap = [F.col(prefix + c) - F.col("centre of group")[i] for i, c in enumerate(FEATURES)]
+    terms = [gap[i] * gap[j] * F.col("precision of group")[k] for k, (i, j) in enumerate(_PAIRS)]
     return sum(terms[1:], terms[0])
 
 
@@ -177,9 +177,13 @@ def _concentrate(rings: pd.DataFrame) -> pd.DataFrame:
 
 def _with_group(rows: DataFrame, groups: DataFrame) -> DataFrame:
     """``rows`` beside their group's estimate; null languages and sources match themselves."""
-    groups = groups.select(F.struct("lang", "source").alias("group_key"), "centre", "precision")
+    groups = groups.select(
+        F.struct("lang", "source").alias("name of group"),
+        F.col("centre").alias("centre of group"),
+        F.col("precision").alias("precision of group"),
+    )
     key = F.struct(rows["lang"], rows["source"])
-    return rows.join(groups, key.eqNullSafe(groups["group_key"]), "left").drop("group_key")
+    return rows.join(groups, key.eqNullSafe(groups["name of group"]), "left").drop("name of group")
 
 
 def group_estimates(statistics: DataFrame, steps: int = STEPS) -> DataFrame:
