@@ -11,9 +11,6 @@ from arealens.columns import LABEL, MODEL_FEATURES, MODEL_GROUPS
 from arealens.functions.numeric import md5_bucket
 from arealens.operators.rates import RATES_SQL, area_rates
 
-# Most rows a configuration table of indicator groups may hold before it is refused.
-MAX_GROUP_ROWS = 10000
-
 
 def model_feature_table(
     areas: DataFrame, facilities: DataFrame, features: Sequence[str] = MODEL_FEATURES
@@ -31,22 +28,16 @@ def feature_group_table(table: DataFrame, features: Sequence[str], label: str =
 def indicator_groups(groups: DataFrame, kind: str) -> dict[str, list[str]]:
     """Groups of one kind from an indicator-group table: name -> columns in position order.
 
-    The table is configuration (a few dozen rows); its size is checked before it
-    is brought to the driver.
+    Each group arrives as one row with its columns, which name columns of the table to fit.
     """
+    columns = F.sort_array(F.collect_set(F.struct("position", "column_name")))
     rows = (
         groups.filter(F.col("group_kind") == kind)
-        .select("group_name", "position", "column_name")
-        .distinct()
-        .limit(MAX_GROUP_ROWS + 1)
-        .collect()
+        .groupBy("group_name")
+        .agg(columns.alias("columns"))
+        .toLocalIterator()
     )
-    if len(rows) > MAX_GROUP_ROWS:
-        raise ValueError(f"indicator group table has more than {MAX_GROUP_ROWS} rows")
-    out: dict[str, list[tuple[int, str]]] = {}
-    for r in rows:
-        out.setdefault(r["group_name"], []).append((int(r["position"]), r["column_name"]))
-    ordered = {name: [c for _, c in sorted(cols)] for name, cols in out.items()}
+    ordered = {r["group_name"]: [c["column_name"] for c in r["columns"]] for r in rows}
     # Keep the conventional group order where the names are the usual ones.
     known = [g for g in MODEL_GROUPS if g in ordered]
     return {g: ordered[g] for g in known + sorted(set(ordered) - set(known))}
