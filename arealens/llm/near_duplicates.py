@@ -26,7 +26,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from arealens.llm.components import connected_components
@@ -49,6 +49,10 @@ WIDE_NEIGHBOURS = 64
 #: average, less this many standard deviations; 2.5 lets one such link in 160 slip.
 SKETCH_DEVIATIONS = 2.5
 
+#: Size of the filter that spares documents without candidates from being compared.  With
+#: more ids than bits it lets more documents through, and joins drop them later.
+FILTER_BITS = 26
+
 _rng = np.random.Generator(np.random.PCG64(20240229))
 _FACTORS = _rng.integers(0, 1 << 32, TREES * DEPTH, dtype=np.uint64).astype(np.uint32) | np.uint32(1)
 _SHIFTS = _rng.integers(0, 1 << 32, TREES * DEPTH, dtype=np.uint64).astype(np.uint32)
@@ -155,9 +159,30 @@ def candidate_pairs(nodes: DataFrame, span: int, min_common: int = 0) -> DataFra
     return ranges.mapInArrow(_neighbours(span, min_common), "a bigint, b bigint").distinct()
 
 
-def _shingle_sets(docs: DataFrame, width: int) -> DataFrame:
+def _id_filter(ids: DataFrame) -> np.ndarray:
+    """A bitmap of fixed size with a bit set for each hashed id of column ``doc_id``."""
+    place = _filter_place()
+    parts = ids.groupBy(F.shiftright(place, 15).alias("part")).agg(
+        F.bitmap_construct_agg(place % 32768).alias("bits")
+    )
+    bitmap = np.zeros((1 << FILTER_BITS - 15, 4096), dtype=np.uint8)
+    for part in parts.toLocalIterator():
+        bitmap[part["part"]] = np.frombuffer(part["bits"], dtype=np.uint8)
+    return bitmap.ravel()
+
+
+def _filter_place() -> Column:
+    return F.shiftrightunsigned(F.xxhash64("doc_id"), 64 - FILTER_BITS)
+
+
+def _shingle_sets(docs: DataFrame, ids: DataFrame, width: int) -> DataFrame:
+    """Shingle sets of the documents with these ids, and of few others; texts aren't shuffled."""
+    bitmap = _id_filter(ids)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            place = batch.column(2).to_numpy()
+            batch = batch.filter(pa.array((bitmap[place >> 3] >> (place & 7) & 1).astype(bool)))
             sets = [
                 np.unique(text_shingles(words.hashes[lo:hi], width)).tobytes()
                 for words in column_words(batch.column(1))
@@ -167,7 +192,9 @@ def _shingle_sets(docs: DataFrame, width: int) -> DataFrame:
                 [batch.column(0), pa.array(sets, pa.binary())], names=["node", "shingles"]
             )
 
-    return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(run, "node bigint, shingles binary")
+    texts = docs.select(F.col("doc_id").cast("bigint"), "text").where("doc_id is not null")
+    sets = texts.withColumn("place", _filter_place()).mapInArrow(run, "node bigint, shingles binary")
+    return sets.dropDuplicates(["node"])
 
 
 def _similar(min_percent: int):
@@ -190,8 +217,7 @@ def _similar(min_percent: int):
 def compare_pairs(docs: DataFrame, pairs: DataFrame, width: int, min_percent: int) -> DataFrame:
     """Pairs whose full shingle sets are close, and whether they are similar enough for a link."""
     ends = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    texts = docs.select("doc_id", "text").join(ends, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    sets = stage_table(docs.sparkSession, _shingle_sets(texts, width), "shingle-sets")
+    sets = stage_table(docs.sparkSession, _shingle_sets(docs, ends, width), "shingle-sets")
     both = pairs.join(sets.toDF("a", "left"), "a").join(sets.toDF("b", "right"), "b")
     schema = "a bigint, b bigint, linked boolean"
     compared = both.select("a", "b", "left", "right").mapInArrow(_similar(min_percent), schema)
