@@ -30,7 +30,8 @@ from arealens.columns import (
 )
 from arealens.functions.numeric import half_up_units
 from arealens.operators.current import CURRENT_AREA_SQL, current_area_frame
-from arealens.operators.ranking import approx_rank_fractions, percentile_rank_units
+from arealens.operators.ranking import BUCKETS, approx_rank_fractions, percentile_rank_units
+from arealens.session import stage_table
 
 UNITS = 10000
 THEMES = tuple(INDEX_THEMES)
@@ -64,12 +65,17 @@ def _indicator_value(x: str) -> Column:
     return F.when(valid, F.lit(0.0) - v if x in REVERSED_INDICATORS else v)
 
 
-def indicator_rank_units(frame: DataFrame, buckets: int | None = None) -> DataFrame:
+def indicator_rank_units(frame: DataFrame, buckets: int = BUCKETS) -> DataFrame:
     """FIPS and EPL_x for the fifteen indicators, in 1/10000 units."""
     values = {f"EPL_{x}": _indicator_value(x) for x in INDEX_INDICATORS}
     return percentile_rank_units(frame, "FIPS", values, UNITS, buckets)
 
 
+def stored_rank_units(frame: DataFrame) -> DataFrame:
+    """The indicator ranks, written once for the several steps that read them."""
+    return stage_table(frame.sparkSession, indicator_rank_units(frame), "indicator_ranks")
+
+
 def theme_sum_columns() -> dict[str, Column]:
     """SPL_THEME1..4 and SPL_THEMES in units from EPL_ unit columns: exact sums, null if any is."""
     sums = {}
@@ -90,7 +96,7 @@ def theme_sum_units(epl_units: DataFrame) -> DataFrame:
     return epl_units.select("FIPS", *[c.alias(n) for n, c in theme_sum_columns().items()])
 
 
-def sum_rank_units(sum_units: DataFrame, buckets: int | None = None) -> DataFrame:
+def sum_rank_units(sum_units: DataFrame, buckets: int = BUCKETS) -> DataFrame:
     """FIPS, RPL_THEME1..4 and RPL_THEMES in units: ranks of the exact sums."""
     values = {r: F.col(s) for s, r in zip(SUM_NAMES, RANK_NAMES)}
     return percentile_rank_units(sum_units, "FIPS", values, UNITS, buckets)
@@ -138,7 +144,7 @@ def index_units(frame: DataFrame) -> DataFrame:
     Sums are expressions over the rank frame; only the ranks of the sums need a
     second ranking pass, joined back once on FIPS.
     """
-    epl = indicator_rank_units(frame)
+    epl = stored_rank_units(frame)
     with_sums = epl.select("FIPS", *EPL_NAMES, *[c.alias(n) for n, c in theme_sum_columns().items()])
     rpl = sum_rank_units(with_sums)
     return with_sums.join(rpl, "FIPS")
@@ -150,7 +156,7 @@ def index_theme_sums(frame: DataFrame) -> DataFrame:
 
 
 def index_theme_ranks(frame: DataFrame) -> DataFrame:
-    rpl = sum_rank_units(theme_sum_units(indicator_rank_units(frame)))
+    rpl = sum_rank_units(theme_sum_units(stored_rank_units(frame)))
     return rpl.select("FIPS", *_as_values(rpl, RANK_NAMES[:4]))
 
 
@@ -160,7 +166,7 @@ def index_overall_sum(frame: DataFrame) -> DataFrame:
 
 
 def index_overall_rank(frame: DataFrame) -> DataFrame:
-    spl = theme_sum_units(indicator_rank_units(frame))
+    spl = theme_sum_units(stored_rank_units(frame))
     rpl = percentile_rank_units(spl, "FIPS", {"RPL_THEMES": F.col("SPL_THEMES")}, UNITS)
     return rpl.select("FIPS", *_as_values(rpl, ["RPL_THEMES"]))
 

@@ -14,9 +14,6 @@ the group in one task, so the count is built in steps that stay distributed:
 
 Each window therefore holds at most one bucket of distinct values, however many
 rows carry them: a value held by a third of all rows is one row after step 1.
-When a group's distinct values fit one window (the usual case), steps 2-4
-collapse into a single window pass that yields both the count below and the
-group total.
 
 Approximate ranks (``approx_rank_fractions``) need only one pass: a quantile
 sketch per group, collected to the driver (its size is fixed by the grid, not by
@@ -36,25 +33,22 @@ from pyspark.sql import types as T
 from arealens.functions.numeric import half_up_units
 from arealens.session import stage_table
 
-
-# Most distinct values one ranking window should hold; more are cut into buckets.
-VALUES_PER_BUCKET = 2_000_000
+# Ranges into which each group's distinct values are cut.
+BUCKETS = 64
 
 
 def count_lower(
     df: DataFrame,
     groups: Sequence[str],
     value: str,
-    buckets: int | None = None,
+    buckets: int = BUCKETS,
     accuracy: int = 10000,
 ) -> DataFrame:
     """Per (groups, distinct non-null value): ``_lower`` rows strictly below, ``_n`` rows in group.
 
     ``buckets`` only balances the work; any value gives the same exact counts.
-    By default it is chosen from the number of distinct values, so that no
-    window holds more than about ``VALUES_PER_BUCKET`` of them.  The
-    distinct-value counts are written once to the checkpoint folder and every
-    later step reads them, so the input plan runs once for them.
+    The distinct-value counts are written once to the checkpoint folder and
+    every later step reads them, so the input plan runs once for them.
     """
     groups = list(groups)
     counts = stage_table(
@@ -62,23 +56,10 @@ def count_lower(
         df.filter(F.col(value).isNotNull()).groupBy(*groups, value).agg(F.count(F.lit(1)).alias("_c")),
         "value_counts",
     )
-    if buckets is None:
-        buckets = -(-counts.count() // VALUES_PER_BUCKET)
     if not groups:
         counts = counts.withColumn("_g", F.lit(0))
         groups = ["_g"]
-    if buckets <= 1:
-        # One range per group: the running count and the group total come from
-        # windows over the same partitioning, so a single shuffle serves both.
-        group = Window.partitionBy(*groups)
-        below = group.orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
-        out = counts.select(
-            *groups, value,
-            F.coalesce(F.sum("_c").over(below), F.lit(0)).cast("long").alias("_lower"),
-            F.sum("_c").over(group).cast("long").alias("_n"),
-        )
-        return out.drop("_g") if "_g" in groups else out
-    probs = [i / buckets for i in range(1, buckets)]
+    probs = [i / buckets for i in range(1, buckets)] or [0.0]
     bounds = counts.groupBy(*groups).agg(
         F.percentile_approx(value, probs, accuracy).alias("_bounds")
     )
@@ -116,7 +97,7 @@ def percentile_rank_units(
     id_col: str,
     values: dict[str, Column],
     scale: int = 10000,
-    buckets: int | None = None,
+    buckets: int = BUCKETS,
 ) -> DataFrame:
     """Exact percentile ranks of several columns over all rows, in 1/scale units.
 
@@ -124,15 +105,19 @@ def percentile_rank_units(
     Returns ``id_col`` plus one long column per name: the count of values
     strictly below over (N - 1), rounded half up; 0 when N = 1; null where
     the value is null.  ``id_col`` must be unique in ``df``.
+
+    Missing values stay out of the join with the counts, where all of them
+    would share one key; each id joins the result again with an unranked row.
     """
     names = list(values)
     wide = df.select(F.col(id_col), *[values[n].alias(n) for n in names])
-    long = wide.unpivot([id_col], names, "_ind", "_v")
+    long = wide.unpivot([id_col], names, "_ind", "_v").filter(F.col("_v").isNotNull())
     lower = count_lower(long, ["_ind"], "_v", buckets=buckets)
-    ranked = long.join(lower, ["_ind", "_v"], "left").withColumn(
-        "_units", rank_units(F.col("_lower"), F.col("_n"), scale)
+    ranked = long.join(lower, ["_ind", "_v"]).select(
+        id_col, "_ind", rank_units(F.col("_lower"), F.col("_n"), scale).alias("_units")
     )
-    return ranked.groupBy(id_col).pivot("_ind", names).agg(F.first("_units"))
+    unranked = df.select(id_col, F.lit(names[0]).alias("_ind"), F.lit(None).cast("long").alias("_units"))
+    return ranked.union(unranked).groupBy(id_col).pivot("_ind", names).agg(F.max("_units"))
 
 
 def approx_rank_fractions(

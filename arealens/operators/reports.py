@@ -14,6 +14,7 @@ Ties are broken on FIPS so results do not depend on partitioning.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 from arealens.columns import MODEL_FEATURES, REPORT_COLUMNS
 from arealens.functions.names import named_county_key, state_key
 from arealens.operators.rates import RATES_SQL
+from arealens.session import stage_table
 
 _REPORT = ", ".join(REPORT_COLUMNS)
 
@@ -166,25 +168,38 @@ def with_positions_over_copies(
     """Add a 1-based ``position`` in ``order`` to every row, copies included.
 
     Identical rows are interchangeable, so they are first counted as one row
-    (a partial aggregation before the shuffle).  Only the distinct rows meet in
-    the ordered pass that gives each its first position; each is then expanded
+    (a partial aggregation before the shuffle).  The distinct rows are sorted
+    into ranges, one per shuffle partition, and written, since a second
+    evaluation may draw the ranges differently.  Each range is numbered on its
+    own, after the totals of the ranges before it.  Each row is then expanded
     back into its copies in chunks of at most ``chunk`` positions, which are
-    spread over the shuffle partitions.  One row copied a great many times
-    therefore costs one row in the ordered pass and many small tasks after it.
+    spread over the shuffle partitions.
     """
     columns = df.columns
-    distinct = df.groupBy(*columns).agg(F.count(F.lit(1)).alias("_copies"))
-    earlier = Window.orderBy(*order, *[F.col(c).asc() for c in columns]).rowsBetween(
-        Window.unboundedPreceding, -1
+    spark = df.sparkSession
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    full_order = [*order, *[F.col(c).asc() for c in columns]]
+    ranged = stage_table(
+        spark,
+        df.groupBy(*columns)
+        .agg(F.count(F.lit(1)).alias("_copies"))
+        .repartitionByRange(partitions, *full_order)
+        .withColumn("_range", F.spark_partition_id()),
+        "report_ranges",
     )
-    first = distinct.withColumn(
-        "_first", F.coalesce(F.sum("_copies").over(earlier), F.lit(0)) + 1
+    # One total per shuffle partition, however many rows there are.
+    totals = dict(ranged.groupBy("_range").agg(F.sum("_copies")).collect())
+    before = [0, *accumulate(totals.get(k, 0) for k in range(partitions))]
+    earlier = Window.partitionBy("_range").orderBy(*full_order).rowsBetween(
+        Window.unboundedPreceding, -1
     )
+    within = F.coalesce(F.sum("_copies").over(earlier), F.lit(0))
+    offset = F.get(F.array(*[F.lit(n).cast("long") for n in before]), F.col("_range"))
+    first = ranged.withColumn("_first", offset + within + 1).drop("_range")
     chunks = first.withColumn(
         "_chunk",
         F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("_copies") - 1) / chunk))),
     )
-    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     lo = F.col("_first") + F.col("_chunk") * chunk
     hi = F.least(F.col("_first") + F.col("_copies") - 1, lo + (chunk - 1))
     return (

@@ -95,9 +95,9 @@ def rate_by_vulnerability_decile(rates: DataFrame) -> DataFrame:
     )
 
 
-def rate_percentile_within_region(rates: DataFrame, buckets: int | None = None) -> DataFrame:
+def rate_percentile_within_region(rates: DataFrame) -> DataFrame:
     """Each rates row's share of its region's rows with a strictly lower rate, over (m - 1)."""
-    lower = count_lower(rates, ["STATE"], "incarceration_rate", buckets=buckets)
+    lower = count_lower(rates, ["STATE"], "incarceration_rate")
     joined = rates.join(lower, ["STATE", "incarceration_rate"], "left")
     pct = F.when(
         F.col("_n") > 1, F.col("_lower").cast("double") / (F.col("_n") - 1).cast("double")

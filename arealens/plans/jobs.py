@@ -200,12 +200,14 @@ def estimate_percent_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _index_frame(spark: SparkSession, tables_dir: str, extra=()) -> DataFrame:
-    return index.index_frame(Tables(spark, tables_dir).areas(), tuple(extra))
+    """The areas' current records, merged once and written for the passes that read them."""
+    frame = index.index_frame(Tables(spark, tables_dir).areas(), tuple(extra))
+    return session.stage_table(spark, frame, "index_frame")
 
 
 def index_percentages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Indicator percentages derived from estimated counts."""
-    return index.index_percentages(_index_frame(spark, tables_dir))
+    return index.index_percentages(index.index_frame(Tables(spark, tables_dir).areas()))
 
 
 def index_percentile_ranks(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -240,10 +242,9 @@ def index_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def delivered_index_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Disagreements between the recomputed and the delivered index, per column."""
-    frame = session.stage_table(
-        spark, _index_frame(spark, tables_dir, index.DELIVERED_CHECK_COLUMNS), "index_frame"
+    return index.delivered_index_check(
+        _index_frame(spark, tables_dir, index.DELIVERED_CHECK_COLUMNS)
     )
-    return index.delivered_index_check(frame)
 
 
 def approx_index_ranks(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -147,7 +147,9 @@ def test_positions_over_copies_match_a_plain_numbering(spark):
     )
     df = spark.createDataFrame(rows, "COUNTY string, FIPS string, incarceration_rate double")
     order = [F.col("incarceration_rate").desc(), F.col("FIPS").asc()]
-    got = reports.with_positions_over_copies(df, order, chunk=4).collect()
+    positioned = reports.with_positions_over_copies(df, order, chunk=4)
+    assert "SinglePartition" not in positioned._jdf.queryExecution().toString()
+    got = positioned.collect()
     assert sorted(r["position"] for r in got) == list(range(1, len(rows) + 1))
     by_position = [(r["incarceration_rate"], r["FIPS"], r["COUNTY"]) for r in sorted(got, key=lambda r: r["position"])]
     expected = sorted(
