@@ -1,6 +1,7 @@
 """Command line: run the whole analysis, or one job, and write the result.
 
     python -m arealens rate-reports --areas A --facilities F --named N --groups G --out DIR [--n 10]
+    python -m arealens region-files --files DIR --regions NAME... --named N --groups G --out DIR
     python -m arealens job NAME --tables DIR --out DIR
 
 With spark-submit, pass this file as the application.  The session comes from
@@ -35,6 +36,11 @@ def main(argv: list[str] | None = None) -> int:
         reports.add_argument(f"--{name}", required=True)
     reports.add_argument("--n", type=int, default=10)
 
+    files = sub.add_parser("region-files", help="the same, from delivered JSON files")
+    for name in ("files", "named", "groups", "out"):
+        files.add_argument(f"--{name}", required=True)
+    files.add_argument("--regions", required=True, nargs="+")
+
     one = sub.add_parser("job", help="run one job over a tables folder and write its result")
     one.add_argument("name", choices=sorted(available_jobs()))
     one.add_argument("--tables", required=True)
@@ -46,6 +52,10 @@ def main(argv: list[str] | None = None) -> int:
         analysis.run_rate_reports(
             spark, args.areas, args.facilities, args.named, args.groups, args.out, args.n
         )
+    elif args.command == "region-files":
+        analysis.analyse_region_files(
+            spark, args.files, args.regions, args.named, args.groups, args.out
+        )
     else:
         available_jobs()[args.name](spark, args.tables).write.parquet(args.out)
     return 0

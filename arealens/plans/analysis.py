@@ -8,13 +8,15 @@ start from a short lineage.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arealens.columns import MODEL_FEATURES
-from arealens.operators import current, features, index, rates, regression, reports
+from arealens.operators import current, features, index, quality, rates, regression, reports
+from arealens.sources.json_files import read_regions
 
 
 def run_rate_reports(
@@ -64,6 +66,34 @@ def run_rate_reports(
     return combined.select("report", "position", *others)
 
 
+def analyse_region_files(
+    spark: SparkSession,
+    in_dir: str,
+    region_names: Iterable[str],
+    named_path: str,
+    groups_path: str,
+    out_dir: str,
+) -> DataFrame:
+    """From two delivered JSON files per region to all reports; returns the central table.
+
+    A listed region whose file is missing stops the run.  The records are written
+    once as Parquet (``areas``, ``facilities``), since JSON arrays cannot be split;
+    ``region_row_counts`` tells how many each region delivered, and the rest is
+    written by ``run_rate_reports``.
+    """
+    out = out_dir.rstrip("/")
+    names = list(region_names)
+    areas, facilities = read_regions(spark, in_dir, in_dir, names)
+    areas.write.parquet(f"{out}/areas")
+    facilities.write.parquet(f"{out}/facilities")
+    regions = spark.createDataFrame([(name.upper(),) for name in names], "STATE string")
+    quality.region_row_counts(
+        spark.read.parquet(f"{out}/areas"), spark.read.parquet(f"{out}/facilities"), regions
+    ).write.parquet(f"{out}/region_row_counts")
+    run_rate_reports(spark, f"{out}/areas", f"{out}/facilities", named_path, groups_path, out)
+    return spark.read.parquet(f"{out}/area_rates").drop(*MODEL_FEATURES)
+
+
 def publish_current_areas(areas: DataFrame, out_dir: str) -> None:
     """Write the current area table: every column of each area's latest record, plus versions."""
     current.current_area_frame(areas).write.parquet(f"{out_dir.rstrip('/')}/current_areas")

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arealens.columns import AREA_FILE_PREFIX, FACILITY_FILE_PREFIX, FILE_SUFFIX
@@ -25,6 +25,8 @@ from arealens.sources.schemas import (
     FACILITY_PROPERTY_FIELDS,
 )
 
+_NUMBER = r"-?\d+(?:\.\d+)?(?:[eE][+-]?\d+)?"
+
 
 def _read_json(spark: SparkSession, schema, paths: str | Iterable[str]) -> DataFrame:
     paths = [paths] if isinstance(paths, str) else list(paths)
@@ -49,6 +51,15 @@ def read_area_json(spark: SparkSession, paths: str | Iterable[str]) -> DataFrame
     )
 
 
+def flat_coordinates(text: Column) -> Column:
+    """All numbers of a JSON list of coordinates, nested or not, in their order."""
+    numbers = F.regexp_extract_all(text, F.lit(_NUMBER), F.lit(0)).cast("array<double>")
+    only_numbers = text.rlike(r"^\[[\[\],\s0-9.eE+-]*\]$")
+    return F.when(text.isNull() | only_numbers, numbers).otherwise(
+        F.raise_error(F.concat(F.lit("coordinates are not numbers: "), F.left(text, F.lit(80))))
+    )
+
+
 def read_facility_json(spark: SparkSession, paths: str | Iterable[str]) -> DataFrame:
     """Facility features of the given files with their properties lifted to columns."""
     raw = _read_json(spark, FACILITY_JSON_SCHEMA, paths)
@@ -57,7 +68,7 @@ def read_facility_json(spark: SparkSession, paths: str | Iterable[str]) -> DataF
         "type",
         *[F.col("properties").getField(n).alias(f"properties_{n}") for n, _ in FACILITY_PROPERTY_FIELDS],
         F.col("geometry").getField("type").alias("geometry_type"),
-        F.col("geometry").getField("coordinates").alias("geometry_coordinates"),
+        flat_coordinates(F.col("geometry").getField("coordinates")).alias("geometry_coordinates"),
         "file_name",
         "file_time",
     )

@@ -60,6 +60,19 @@ def test_facility_json_lifts_properties_and_reads_empty_files(spark):
     assert read_facility_json(spark, b).count() == 0
 
 
+def test_facility_json_reads_flat_and_nested_coordinates(spark):
+    folder = tempfile.mkdtemp(prefix="arealens-json-")
+    # Made-up boundaries for the test: the same points flat and as a polygon's ring; then text.
+    shapes = [[1.5, -2.0, 3e-05, 4], [[[1.5, -2.0], [3e-05, 4]]], None, []]
+    feats = [{"id": k, "geometry": {"coordinates": c}} for k, c in enumerate(shapes)]
+    path = _write(folder, "prison_boundaries_geo.North.raw_data.json", feats)
+    got = {r["id"]: r["geometry_coordinates"] for r in read_facility_json(spark, path).collect()}
+    assert got == {0: [1.5, -2.0, 3e-05, 4.0], 1: [1.5, -2.0, 3e-05, 4.0], 2: None, 3: []}
+    path = _write(folder, "prison_boundaries_geo.South.raw_data.json", [{"geometry": {"coordinates": "here"}}])
+    with pytest.raises(Exception, match="not numbers"):
+        read_facility_json(spark, path).collect()
+
+
 def test_json_reader_fails_on_wrong_type(spark):
     folder = tempfile.mkdtemp(prefix="arealens-json-")
     # A made-up record whose population is text, to check the reader refuses it.
