@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from arealens.columns import MODEL_FEATURES
 from arealens.functions.numeric import largest_remainder_round
 from arealens.operators import components, regression
+from arealens.operators.features import with_split
 from arealens.plans import jobs
 
 
@@ -63,6 +64,16 @@ def test_test_metrics_laws(spark, sf001):
     assert r["n_test"] > 0 and r["rmse"] >= r["mae"] >= 0 and r["r2"] <= 1
 
 
+def test_predictions_cover_the_test_areas_and_beat_their_mean(spark, sf001):
+    rows = jobs.gbt_test_predictions(spark, sf001).collect()
+    table = regression.complete_rows(jobs._features(spark, sf001), MODEL_FEATURES)
+    test = with_split(table).filter("split = 'test'").select("FIPS").collect()
+    assert sorted(r["FIPS"] for r in rows) == sorted(r["FIPS"] for r in test)
+    y = np.array([r["incarceration_rate"] for r in rows])
+    p = np.array([r["prediction"] for r in rows])
+    assert np.sum((y - p) ** 2) < np.sum((y - y.mean()) ** 2)
+
+
 def test_metrics_match_a_direct_computation(spark):
     rows = [(1.0, 1.5), (2.0, 1.0), (3.0, 3.5), (4.0, 4.0)]
     df = spark.createDataFrame(rows, "incarceration_rate double, prediction double")
