@@ -48,6 +48,9 @@ WIDE_NEIGHBOURS = 64
 #: There, a pair needs as many common MinHash values as the least similar link has on
 #: average, less this many standard deviations; 2.5 lets one such link in 160 slip.
 SKETCH_DEVIATIONS = 2.5
+#: There, common prefixes are as long as they may be while no more than this share of the least
+#: similar links has none in any tree.  Shorter ones mostly find the same pairs again.
+MISSED_LINKS = 1e-4
 
 #: Size of the filter that spares documents without candidates from being compared.  With
 #: more ids than bits it lets more documents through, and joins drop them later.
@@ -106,7 +109,13 @@ def shingle_signatures(docs: DataFrame, width: int) -> DataFrame:
     return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(run, schema)
 
 
-def _neighbours(span: int, min_common: int):
+def link_prefix(share: float) -> int:
+    """The longest prefix that sets with this share in common nearly always have in some tree."""
+    fits = [k for k in range(MIN_PREFIX, DEPTH + 1) if (1 - share**k) ** TREES <= MISSED_LINKS]
+    return max(fits, default=MIN_PREFIX)
+
+
+def _neighbours(span: int, min_prefix: int, min_common: int):
     """Pairs of rows at most ``span`` apart with a common prefix, from sorted rows.
 
     Rows have a group and may be open; pairs lie in different groups and have an open end.
@@ -134,7 +143,7 @@ def _neighbours(span: int, min_common: int):
                 near = (tree[at] == tree[at - step]) & (group[at] != group[at - step])
                 near &= is_open[at] | is_open[at - step]
                 at = at[near]
-                at = at[(keys[at, :MIN_PREFIX] == keys[at - step, :MIN_PREFIX]).all(axis=1)]
+                at = at[(keys[at, :min_prefix] == keys[at - step, :min_prefix]).all(axis=1)]
                 if min_common:
                     at = at[(sketch[at] == sketch[at - step]).sum(axis=1) >= min_common]
                 left.append(ids[at - step])
@@ -147,7 +156,9 @@ def _neighbours(span: int, min_common: int):
     return run
 
 
-def candidate_pairs(nodes: DataFrame, span: int, min_common: int = 0) -> DataFrame:
+def candidate_pairs(
+    nodes: DataFrame, span: int, min_prefix: int = MIN_PREFIX, min_common: int = 0
+) -> DataFrame:
     """Distinct pairs of neighbours over all trees.
 
     Range partitions split any crowded region.  The few neighbours parted by a
@@ -156,7 +167,7 @@ def candidate_pairs(nodes: DataFrame, span: int, min_common: int = 0) -> DataFra
     rows = nodes.select(F.posexplode("keys").alias("tree", "key"), "doc_id", "group_id", "is_open", *(["sketch"] if min_common else []))
     order = ["tree", "key", "doc_id"]
     ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    return ranges.mapInArrow(_neighbours(span, min_common), "a bigint, b bigint").distinct()
+    return ranges.mapInArrow(_neighbours(span, min_prefix, min_common), "a bigint, b bigint").distinct()
 
 
 def _id_filter(ids: DataFrame) -> np.ndarray:
@@ -259,7 +270,8 @@ def _link_documents(docs: DataFrame, nodes: DataFrame, width: int, min_percent:
     )
     share, values = min_percent / 100, TREES * DEPTH
     min_common = int(values * share - SKETCH_DEVIATIONS * (values * share * (1 - share)) ** 0.5)
-    wide = candidate_pairs(grouped, WIDE_NEIGHBOURS, max(min_common, 1)).join(pairs, ["a", "b"], "left_anti")
+    wide = candidate_pairs(grouped, WIDE_NEIGHBOURS, link_prefix(share), max(min_common, 1))
+    wide = wide.join(pairs, ["a", "b"], "left_anti")
     wide = stage_table(spark, wide, "candidates")
     more = compare_pairs(docs, wide, width, min_percent).where("linked").select("a", "b")
     return connected_components(more.union(components.toDF("a", "b")))
