@@ -147,8 +147,8 @@ def upsert_latest(
     seen = delivery.select(key, version)
     new_ledger = (seen if ledger is None else ledger.unionByName(seen)).distinct()
     latest = latest_per_key(merged, [key], list(order), [c for c in cols if c != key])
-    versions = new_ledger.groupBy(key).agg(F.count(F.lit(1)).alias("versions"))
-    return latest.join(versions, key), new_ledger
+    versions = new_ledger.groupBy(F.col(key).alias("_key")).agg(F.count(version).alias("versions"))
+    return latest.join(versions, F.col(key).eqNullSafe(F.col("_key"))).drop("_key"), new_ledger
 
 
 def upsert_current_areas(

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arealens.columns import MODEL_FEATURES
+from arealens.functions.names import facility_region
 from arealens.operators import current, features, index, quality, rates, regression, reports
 from arealens.sources.json_files import read_regions
 
@@ -94,15 +95,33 @@ def analyse_region_files(
     return spark.read.parquet(f"{out}/area_rates").drop(*MODEL_FEATURES)
 
 
-def publish_current_areas(areas: DataFrame, out_dir: str) -> None:
-    """Write the current area table: every column of each area's latest record, plus versions."""
-    current.current_area_frame(areas).write.parquet(f"{out_dir.rstrip('/')}/current_areas")
+def _publish_upsert(upsert, delivery: DataFrame, name: str, out_dir: str, previous_dir: str | None) -> None:
+    tables = (name, f"{name}_seen")
+    before = (None, None)
+    if previous_dir is not None:
+        spark = delivery.sparkSession
+        before = tuple(spark.read.parquet(f"{previous_dir.rstrip('/')}/{t}") for t in tables)
+    for table, rows in zip(tables, upsert(*before, delivery)):
+        rows.write.parquet(f"{out_dir.rstrip('/')}/{table}")
 
 
-def publish_current_facilities(facilities: DataFrame, out_dir: str) -> None:
-    """Write the current facility table: every field of each facility's latest version."""
-    current.current_facility_frame(facilities).write.parquet(
-        f"{out_dir.rstrip('/')}/current_facilities"
+def publish_current_areas(areas: DataFrame, out_dir: str, previous_dir: str | None = None) -> None:
+    """Apply an area delivery to the current area table and write the table's next version.
+
+    ``previous_dir`` holds the version before, which is only read; a first delivery has none.
+    Every column of each area's latest record is kept, with the number of its versions;
+    ``current_areas_seen`` lists those, so that a delivery applied again changes nothing.
+    """
+    _publish_upsert(current.upsert_current_areas, areas, "current_areas", out_dir, previous_dir)
+
+
+def publish_current_facilities(
+    facilities: DataFrame, out_dir: str, previous_dir: str | None = None
+) -> None:
+    """The same for facilities: every field of each facility's latest version, and its region."""
+    lifted = facilities.withColumn("region", facility_region("file_name"))
+    _publish_upsert(
+        current.upsert_current_facilities, lifted, "current_facilities", out_dir, previous_dir
     )
 
 

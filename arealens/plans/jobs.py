@@ -122,10 +122,20 @@ def region_top_minority(spark: SparkSession, tables_dir: str, n: int = 10) -> Da
     return reports.region_top_areas(Tables(spark, tables_dir).areas(), "RPL_THEME3", n, True)
 
 
+def _publish_deliveries(publish, records: DataFrame, out: str) -> str:
+    """Apply all earlier files, then those of the newest month; returns the last version's folder."""
+    month = F.date_trunc("month", "file_time")
+    newest = records.agg(F.max(month)).first()[0]
+    is_new = F.coalesce(month == F.lit(newest), F.lit(False))
+    publish(records.where(~is_new), f"{out}/1")
+    publish(records.where(is_new), f"{out}/2", f"{out}/1")
+    return f"{out}/2"
+
+
 def current_area_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The latest delivered record of each area, written as the current area table."""
     out = session.new_run_dir(spark, "current_area_records")
-    analysis.publish_current_areas(Tables(spark, tables_dir).areas(), out)
+    out = _publish_deliveries(analysis.publish_current_areas, Tables(spark, tables_dir).areas(), out)
     table = spark.read.parquet(f"{out}/current_areas")
     return table.select(
         "FIPS", F.col("_id").alias("oid"), "STATE", "COUNTY", "E_TOTPOP", "file_time", "versions"
@@ -135,7 +145,8 @@ def current_area_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 def current_facility_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The latest delivered version of each facility, written as the current facility table."""
     out = session.new_run_dir(spark, "current_facility_records")
-    analysis.publish_current_facilities(Tables(spark, tables_dir).facilities(), out)
+    records = Tables(spark, tables_dir).facilities()
+    out = _publish_deliveries(analysis.publish_current_facilities, records, out)
     table = spark.read.parquet(f"{out}/current_facilities")
     return table.select(
         "id",

@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from arealens.operators import current
+from arealens.plans import analysis
 from arealens.sources import ingest
 from arealens.sources.json_files import read_area_json, read_facility_json
 from arealens.sources.schemas import AREA_RECORD_FIELDS
@@ -195,3 +196,24 @@ def test_region_files_give_the_central_table(spark):
     got = sorted((r["STATE"], r["TOTAL_PRISON_POP"], r["incarceration_rate"])
                  for r in rates.area_rates(areas, facs).collect())
     assert got == [("DUNMERE", 50, 0.1), ("GLASS RIDGE", 20, 0.02)]
+
+
+def test_stored_current_areas_ignore_replays_and_late_records(spark, sf0001):
+    out = tempfile.mkdtemp(prefix="arealens-current-")
+    areas = read_table(spark, sf0001, "area_records").select("_id", "FIPS", "COUNTY", "file_time")
+    # Made-up deliveries for the test: a record without FIPS, and older, renamed copies that come late.
+    areas = areas.union(areas.limit(1).withColumn("FIPS", F.lit(None).cast("string")))
+    late = areas.withColumns({
+        "_id": F.concat(F.lit("late"), "_id"),
+        "COUNTY": F.lit("Old"),
+        "file_time": F.col("file_time") - F.expr("interval 9 years"),
+    })
+    previous = None
+    for number, delivery in enumerate([areas, late, areas, late]):
+        analysis.publish_current_areas(delivery, f"{out}/{number}", previous)
+        previous = f"{out}/{number}"
+    columns = ["FIPS", "_id", "COUNTY", "file_time", "versions"]
+    got = spark.read.parquet(f"{out}/3/current_areas").select(columns)
+    want = current.current_area_frame(areas.union(late)).select(columns)
+    assert sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
+    assert got.where("COUNTY = 'Old'").count() == 0
