@@ -3,19 +3,20 @@
 A document's word shingles are summed up by MinHash values.  Each tree of the
 forest sorts all documents by its own run of those values; a document's
 candidates are its neighbours in that order, as long as they share a prefix.
-In a crowded region only documents with long common prefixes are neighbours, in
-a sparse one short prefixes suffice, so the depth adapts to each region and no
-group of documents is ever paired in full.  Candidates are compared on their full
-shingle sets, and linked documents form components.
+Where more documents share a prefix than a window of neighbours holds, the rest
+of their pairs is found exactly, by a join on each document's rarest shingles.
+Candidates are compared on their full shingle sets, and linked documents form
+components.
 
 Defined results for unusual input:
 
 * null and empty texts, and texts of only white space, have no shingles and stay
   alone; texts with fewer words than a shingle are compared as one short shingle;
 * documents with equal shingle sets, repeated rows among them, are one node, so
-  thousands of copies cost no comparison; its id is the smallest of their ids;
-* a row without a ``doc_id`` takes part, but its component is named after another
-  row, or has no name if no row has an id;
+  thousands of copies cost no comparison;
+* rows are told apart by id and text, so rows without a ``doc_id`` and different texts
+  under one id are compared like all others; a component is named after its smallest id,
+  and has no name if no row has an id;
 * an empty table gives an empty result; other columns are not read.
 """
 
@@ -42,15 +43,10 @@ DEPTH = 6
 #: Neighbours on one side that share at least this many values are candidates.
 MIN_PREFIX = 2
 NEIGHBOURS = 2
-#: Documents that are this similar to a group without belonging to it look further, this far.
-CLOSE_PERCENT = 60
-WIDE_NEIGHBOURS = 64
-#: There, a pair needs as many common MinHash values as the least similar link has on
-#: average, less this many standard deviations; 2.5 lets one such link in 160 slip.
-SKETCH_DEVIATIONS = 2.5
-#: There, common prefixes are as long as they may be while no more than this share of the least
-#: similar links has none in any tree.  Shorter ones mostly find the same pairs again.
-MISSED_LINKS = 1e-4
+#: Shingles of more crowded documents than this are common.
+COMMON = 64
+#: Tasks that share the documents of one common shingle.
+SALTS = 16
 
 #: Size of the filter that spares documents without candidates from being compared.  With
 #: more ids than bits it lets more documents through, and joins drop them later.
@@ -78,103 +74,86 @@ def _signature(own: np.ndarray) -> np.ndarray:
 
 
 def shingle_signatures(docs: DataFrame, width: int) -> DataFrame:
-    """Per row: number of shingles, two hashes of the set, a sort key for each tree, and one byte of each value."""
+    """Per row: its key and id, number of shingles, two hashes of the set, and a sort key for each tree."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            counts, first, second, keys, sketches = [], [], [], [], []
-            for words in column_words(batch.column(1)):
+            counts, first, second, keys = [], [], [], []
+            for words in column_words(batch.column(2)):
                 for lo, hi in zip(words.bounds[:-1], words.bounds[1:]):
                     own = np.unique(text_shingles(words.hashes[lo:hi], width))
                     counts.append(len(own))
                     first.append(int(mix(own ^ _SALTS[0]).sum().view(np.int64)))
                     second.append(int(mix(own ^ _SALTS[1]).sum().view(np.int64)))
                     values = _signature(own) if len(own) else np.empty(0, np.uint32)
-                    sketches.append(values.astype(np.uint8).tobytes())
                     trees = values.astype(">u4").tobytes()  # big-endian bytes sort as the values do
                     keys.append([trees[k : k + 4 * DEPTH] for k in range(0, len(trees), 4 * DEPTH)])
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column(0),
+                    batch.column(1),
                     pa.array(counts, pa.int64()),
                     pa.array(first, pa.int64()),
                     pa.array(second, pa.int64()),
                     pa.array(keys, pa.list_(pa.binary())),
-                    pa.array(sketches, pa.binary()),
                 ],
-                names=["doc_id", "n_shingles", "set_a", "set_b", "keys", "sketch"],
+                names=["row", "doc_id", "n_shingles", "set_a", "set_b", "keys"],
             )
 
-    schema = "doc_id bigint, n_shingles bigint, set_a bigint, set_b bigint, keys array<binary>, sketch binary"
-    return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(run, schema)
+    schema = "row bigint, doc_id bigint, n_shingles bigint, set_a bigint, set_b bigint, keys array<binary>"
+    return docs.select(row_key().alias("row"), F.col("doc_id").cast("bigint"), "text").mapInArrow(run, schema)
 
 
-def link_prefix(share: float) -> int:
-    """The longest prefix that sets with this share in common nearly always have in some tree."""
-    fits = [k for k in range(MIN_PREFIX, DEPTH + 1) if (1 - share**k) ** TREES <= MISSED_LINKS]
-    return max(fits, default=MIN_PREFIX)
+def row_key() -> Column:
+    """Tells rows apart by id and text."""
+    return F.xxhash64(F.col("doc_id").cast("bigint"), F.col("text"))
 
 
-def _neighbours(span: int, min_prefix: int, min_common: int):
-    """Pairs of rows at most ``span`` apart with a common prefix, from sorted rows.
+def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pairs of neighbours with a common prefix, from sorted rows.
 
-    Rows have a group and may be open; pairs lie in different groups and have an open end.
-    With ``min_common``, rows also have sketches, which must agree that often.
+    A row that shares its prefix with one beyond the window is paired with itself.
     """
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tree, ids, group = np.empty(0, np.int32), np.empty(0, np.int64), np.empty(0, np.int64)
-        keys, is_open = np.empty((0, DEPTH), np.uint32), np.empty(0, bool)
-        sketch = np.empty((0, TREES * DEPTH), np.uint8)
-        for batch in batches:
-            own = np.frombuffer(b"".join(batch.column(1).to_pylist()), np.uint32)
-            keys = np.concatenate([keys[-span:], own.reshape(-1, DEPTH)])
-            tree = np.concatenate([tree[-span:], batch.column(0).to_numpy()])
-            ids = np.concatenate([ids[-span:], batch.column(2).to_numpy()])
-            group = np.concatenate([group[-span:], batch.column(3).to_numpy()])
-            is_open = np.concatenate([is_open[-span:], batch.column(4).to_numpy(zero_copy_only=False)])
-            if min_common:
-                own = np.frombuffer(b"".join(batch.column(5).to_pylist()), np.uint8)
-                sketch = np.concatenate([sketch[-span:], own.reshape(-1, TREES * DEPTH)])
-            fresh = len(ids) - batch.num_rows
-            left, right = [], []
-            for step in range(1, span + 1):
-                at = np.arange(max(fresh, step), len(ids))
-                near = (tree[at] == tree[at - step]) & (group[at] != group[at - step])
-                near &= is_open[at] | is_open[at - step]
-                at = at[near]
-                at = at[(keys[at, :min_prefix] == keys[at - step, :min_prefix]).all(axis=1)]
-                if min_common:
-                    at = at[(sketch[at] == sketch[at - step]).sum(axis=1) >= min_common]
-                left.append(ids[at - step])
-                right.append(ids[at])
-            a, b = np.concatenate(left), np.concatenate(right)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], names=["a", "b"]
-            )
-
-    return run
-
-
-def candidate_pairs(
-    nodes: DataFrame, span: int, min_prefix: int = MIN_PREFIX, min_common: int = 0
-) -> DataFrame:
-    """Distinct pairs of neighbours over all trees.
+    reach = NEIGHBOURS + 1
+    tree, rows = np.empty(0, np.int32), np.empty(0, np.int64)
+    keys = np.empty((0, MIN_PREFIX), np.uint32)
+    for batch in batches:
+        own = np.frombuffer(b"".join(batch.column(1).to_pylist()), np.uint32)
+        keys = np.concatenate([keys[-reach:], own.reshape(-1, DEPTH)[:, :MIN_PREFIX]])
+        tree = np.concatenate([tree[-reach:], batch.column(0).to_numpy()])
+        rows = np.concatenate([rows[-reach:], batch.column(2).to_numpy()])
+        fresh = len(rows) - batch.num_rows
+        left, right = [], []
+        for step in range(1, reach + 1):
+            at = np.arange(max(fresh, step), len(rows))
+            at = at[(tree[at] == tree[at - step]) & (keys[at] == keys[at - step]).all(axis=1)]
+            if step < reach:
+                left.append(rows[at - step])
+                right.append(rows[at])
+            else:
+                crowded = np.unique(np.concatenate([rows[at - step], rows[at]]))
+                left.append(crowded)
+                right.append(crowded)
+        a, b = np.concatenate(left), np.concatenate(right)
+        yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], names=["a", "b"])
+
+
+def candidate_pairs(nodes: DataFrame) -> DataFrame:
+    """Distinct pairs of neighbours over all trees; crowded nodes are paired with themselves, too.
 
     Range partitions split any crowded region.  The few neighbours parted by a
     partition's border in one tree meet in the others.
     """
-    rows = nodes.select(F.posexplode("keys").alias("tree", "key"), "doc_id", "group_id", "is_open", *(["sketch"] if min_common else []))
-    order = ["tree", "key", "doc_id"]
+    rows = nodes.select(F.posexplode("keys").alias("tree", "key"), "node")
+    order = ["tree", "key", "node"]
     ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    return ranges.mapInArrow(_neighbours(span, min_prefix, min_common), "a bigint, b bigint").distinct()
+    return ranges.mapInArrow(_neighbours, "a bigint, b bigint").distinct()
 
 
-def _id_filter(ids: DataFrame) -> np.ndarray:
-    """A bitmap of fixed size with a bit set for each hashed id of column ``doc_id``."""
-    place = _filter_place()
-    parts = ids.groupBy(F.shiftright(place, 15).alias("part")).agg(
-        F.bitmap_construct_agg(place % 32768).alias("bits")
+def _bitmap(values: DataFrame) -> np.ndarray:
+    """A bitmap of fixed size with a bit set for the ``place`` of each row."""
+    parts = values.groupBy(F.shiftright("place", 15).alias("part")).agg(
+        F.bitmap_construct_agg(F.col("place") % 32768).alias("bits")
     )
     bitmap = np.zeros((1 << FILTER_BITS - 15, 4096), dtype=np.uint8)
     for part in parts.toLocalIterator():
@@ -182,18 +161,22 @@ def _id_filter(ids: DataFrame) -> np.ndarray:
     return bitmap.ravel()
 
 
-def _filter_place() -> Column:
-    return F.shiftrightunsigned(F.xxhash64("doc_id"), 64 - FILTER_BITS)
+def _place(value: str) -> Column:
+    """A hash's place in the bitmap."""
+    return F.shiftrightunsigned(value, 64 - FILTER_BITS)
+
 
+def _is_set(bitmap: np.ndarray, place: np.ndarray) -> np.ndarray:
+    return (bitmap[place >> 3] >> (place & 7).astype(np.uint8) & 1).astype(bool)
 
-def _shingle_sets(docs: DataFrame, ids: DataFrame, width: int) -> DataFrame:
-    """Shingle sets of the documents with these ids, and of few others; texts aren't shuffled."""
-    bitmap = _id_filter(ids)
+
+def _shingle_sets(docs: DataFrame, nodes: DataFrame, width: int) -> DataFrame:
+    """Shingle sets of these nodes, and of few others; texts aren't shuffled."""
+    bitmap = _bitmap(nodes.select(_place("node").alias("place")))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            place = batch.column(2).to_numpy()
-            batch = batch.filter(pa.array((bitmap[place >> 3] >> (place & 7) & 1).astype(bool)))
+            batch = batch.filter(pa.array(_is_set(bitmap, batch.column(2).to_numpy())))
             sets = [
                 np.unique(text_shingles(words.hashes[lo:hi], width)).tobytes()
                 for words in column_words(batch.column(1))
@@ -203,99 +186,142 @@ def _shingle_sets(docs: DataFrame, ids: DataFrame, width: int) -> DataFrame:
                 [batch.column(0), pa.array(sets, pa.binary())], names=["node", "shingles"]
             )
 
-    texts = docs.select(F.col("doc_id").cast("bigint"), "text").where("doc_id is not null")
-    sets = texts.withColumn("place", _filter_place()).mapInArrow(run, "node bigint, shingles binary")
-    return sets.dropDuplicates(["node"])
+    texts = docs.select(row_key().alias("node"), "text").withColumn("place", _place("node"))
+    sets = texts.mapInArrow(run, "node bigint, shingles binary").dropDuplicates(["node"])
+    return stage_table(docs.sparkSession, sets, "shingle-sets")
 
 
 def _similar(min_percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            close, linked = [], []
+            linked = []
             for left, right in zip(batch.column(2), batch.column(3)):
                 x = np.frombuffer(left.as_buffer(), np.uint64)
                 y = np.frombuffer(right.as_buffer(), np.uint64)
                 common = len(np.intersect1d(x, y, assume_unique=True))
-                union = len(x) + len(y) - common
-                linked.append(100 * common >= min_percent * union)
-                close.append(linked[-1] or 100 * common >= CLOSE_PERCENT * union)
-            found = batch.select(["a", "b"]).append_column("linked", pa.array(linked, pa.bool_()))
-            yield found.filter(pa.array(close, pa.bool_()))
+                linked.append(100 * common >= min_percent * (len(x) + len(y) - common))
+            yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
 
     return run
 
 
-def compare_pairs(docs: DataFrame, pairs: DataFrame, width: int, min_percent: int) -> DataFrame:
-    """Pairs whose full shingle sets are close, and whether they are similar enough for a link."""
-    ends = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = stage_table(docs.sparkSession, _shingle_sets(docs, ends, width), "shingle-sets")
+def linked_pairs(sets: DataFrame, pairs: DataFrame, min_percent: int) -> DataFrame:
+    """Pairs whose full shingle sets are similar enough for a link."""
     both = pairs.join(sets.toDF("a", "left"), "a").join(sets.toDF("b", "right"), "b")
-    schema = "a bigint, b bigint, linked boolean"
-    compared = both.select("a", "b", "left", "right").mapInArrow(_similar(min_percent), schema)
-    return stage_table(docs.sparkSession, compared, "similar-pairs")
+    return both.select("a", "b", "left", "right").mapInArrow(_similar(min_percent), "a bigint, b bigint")
+
+
+def _each_shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        every = np.frombuffer(b"".join(batch.column(0).to_pylist()), np.int64)
+        yield pa.RecordBatch.from_arrays([pa.array(every)], names=["shingle"])
+
+
+def _rarest_shingles(bitmap: np.ndarray, min_percent: int):
+    """Per set: its size, its rarest shingles up to the length of which similar sets share one, and a hash of its common ones."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes, rare, common, template = [], [], [], []
+            for value in batch.column(1):
+                own = np.frombuffer(value.as_buffer(), np.uint64)
+                often = _is_set(bitmap, own >> np.uint64(64 - FILTER_BITS))
+                length = len(own) * (100 - min_percent) // 100 + 1
+                sizes.append(len(own))
+                rare.append(own[~often][:length].view(np.int64))
+                common.append(own[often][: length - len(rare[-1])].view(np.int64))
+                template.append(int(mix(own[often] ^ _SALTS[0]).sum().view(np.int64)))
+            lists = pa.list_(pa.int64())
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(rare, lists), pa.array(common, lists), pa.array(template, pa.int64())],
+                names=["node", "size", "rare", "common", "template"],
+            )
+
+    return run
+
+
+def crowded_pairs(sets: DataFrame, components: DataFrame, min_percent: int) -> DataFrame:
+    """Pairs to compare so that all links between these sets' components are found.
+
+    Similar sets share one of their rarest shingles, in any fixed order of all shingles;
+    here common ones come last.  Pairs that share a rare one are all candidates.  Other
+    similar pairs have nothing but common shingles in common.  Of the sets with equal
+    common shingles the smallest is then similar to whatever the others are similar to,
+    so it stands for them: each set meets only these, and the components are the same
+    as if all pairs had been compared.
+    """
+    spark = sets.sparkSession
+    counts = sets.select("shingles").mapInArrow(_each_shingle, "shingle bigint").groupBy("shingle").count()
+    bitmap = _bitmap(counts.where(F.col("count") > COMMON).select(_place("shingle").alias("place")))
+    schema = "node bigint, size bigint, rare array<bigint>, common array<bigint>, template bigint"
+    rarest = stage_table(spark, sets.mapInArrow(_rarest_shingles(bitmap, min_percent), schema), "rarest-shingles")
+    smallest = rarest.where(F.size("common") > 0).groupBy("template").agg(F.min(F.struct("size", "node")).alias("least"))
+    smallest = smallest.select(F.col("least.node").alias("node"), F.lit(True).alias("stands"))
+    known = rarest.join(components, "node", "left").join(smallest, "node", "left").select(
+        "node", "size", "rare", "common", F.coalesce("component", "node").alias("group"), F.coalesce("stands", F.lit(False)).alias("stands")
+    )
+    known = stage_table(spark, known, "rarest-shingles")
+
+    def meet(shingles: str, left: DataFrame, right: DataFrame, once: Column) -> DataFrame:
+        own = ["node", "size", "group", "stands"]
+        x = left.select(F.explode(shingles).alias("shingle"), "salt", F.struct(*own).alias("x"))
+        y = right.select(F.explode(shingles).alias("shingle"), "salt", F.struct(*own).alias("y"))
+        least, most = F.least("x.size", "y.size"), F.greatest("x.size", "y.size")
+        fits = (F.col("x.group") != F.col("y.group")) & (100 * least >= min_percent * most) & once
+        found = x.join(y, ["shingle", "salt"]).where(fits)
+        return found.select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b"))
+
+    ordered = F.col("x.node") < F.col("y.node")
+    plain = known.withColumn("salt", F.lit(0))
+    dealt = known.withColumn("salt", F.pmod("node", F.lit(SALTS)).cast("int"))
+    copied = known.where("stands").withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    pairs = meet("rare", plain, plain, ordered).union(meet("common", dealt, copied, ~F.col("x.stands") | ordered))
+    return pairs.distinct()
 
 
 def _link_documents(docs: DataFrame, nodes: DataFrame, width: int, min_percent: int) -> DataFrame:
-    """Components of ``nodes`` (doc_id, keys), as (node, component) for linked ones.
+    """Components of ``nodes`` (node, keys), as (node, component) for linked ones.
 
-    Near neighbours are compared first.  By the triangle inequality, a document
-    linked to one member of a tight group is still close to the members it missed
-    by; so documents that are merely close to another group look at many more
-    neighbours outside their own, and only at those.
+    Neighbours are compared first; then crowded nodes of different components.
     """
     spark = docs.sparkSession
-    alone = nodes.withColumns({"group_id": F.col("doc_id"), "is_open": F.lit(True)})
-    pairs = stage_table(spark, candidate_pairs(alone, NEIGHBOURS), "candidates")
-    similar = compare_pairs(docs, pairs, width, min_percent)
-    links = similar.where("linked").select("a", "b")
-    components = connected_components(links)
-
-    ends = similar.where("not linked")
-    for end in ("a", "b"):
-        ends = ends.join(components.toDF(end, f"group_{end}"), end, "left")
-    apart = F.coalesce("group_a", "a") != F.coalesce("group_b", "b")
-    close = ends.where(apart).select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    near = similar.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    grouped = (
-        nodes.join(near, "doc_id", "left_semi")
-        .join(components.toDF("doc_id", "component"), "doc_id", "left")
-        .join(close.withColumn("is_close", F.lit(True)), "doc_id", "left")
-        .select(
-            "doc_id",
-            "keys",
-            "sketch",
-            F.coalesce("component", "doc_id").alias("group_id"),
-            F.coalesce("is_close", F.lit(False)).alias("is_open"),
-        )
+    found = stage_table(spark, candidate_pairs(nodes), "candidates")
+    pairs, crowded = found.where("a <> b"), found.where("a = b").select(F.col("a").alias("node"))
+    sets = _shingle_sets(docs, found.select(F.explode(F.array("a", "b")).alias("node")), width)
+    components = connected_components(linked_pairs(sets, pairs, min_percent))
+    more = crowded_pairs(sets.join(crowded, "node", "left_semi"), components, min_percent)
+    more = stage_table(spark, more.join(pairs, ["a", "b"], "left_anti"), "candidates")
+    return connected_components(linked_pairs(sets, more, min_percent).union(components.toDF("a", "b")))
+
+
+def _grouped_rows(docs: DataFrame, width: int, min_percent: int) -> DataFrame:
+    """Each row's key, id and number of shingles, and the ``first`` row of its component: that of the smallest id."""
+    signatures = stage_table(docs.sparkSession, shingle_signatures(docs, width), "signatures")
+    same = ["n_shingles", "set_a", "set_b"]
+    filled = signatures.where("n_shingles > 0")
+    itself = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")
+    sets = filled.groupBy(*same).agg(F.min("row").alias("node"), F.min(itself).alias("least"))
+    nodes = filled.select(F.col("row").alias("node"), "keys").join(sets.select("node"), "node", "left_semi")
+    components = _link_documents(docs, nodes.dropDuplicates(["node"]), width, min_percent)
+    linked = sets.join(components, "node")
+    linked = linked.union(sets.join(components.select(F.col("component").alias("node")).distinct(), "node").withColumn("component", F.col("node")))
+    names = linked.groupBy("component").agg(F.min("least").alias("first"))
+    named = linked.select("node", "component").join(names, "component").select("node", "first")
+    members = sets.join(named, "node", "left").select(*same, F.coalesce("first", "least").alias("first"))
+    return (
+        signatures.drop("keys")
+        .join(members, same, "left")
+        .select("row", "doc_id", "n_shingles", F.coalesce("first", itself).alias("first"))
     )
-    share, values = min_percent / 100, TREES * DEPTH
-    min_common = int(values * share - SKETCH_DEVIATIONS * (values * share * (1 - share)) ** 0.5)
-    wide = candidate_pairs(grouped, WIDE_NEIGHBOURS, link_prefix(share), max(min_common, 1))
-    wide = wide.join(pairs, ["a", "b"], "left_anti")
-    wide = stage_table(spark, wide, "candidates")
-    more = compare_pairs(docs, wide, width, min_percent).where("linked").select("a", "b")
-    return connected_components(more.union(components.toDF("a", "b")))
 
 
 def near_duplicate_groups(
     docs: DataFrame, width: int = SHINGLE_WORDS, min_percent: int = MIN_PERCENT
 ) -> DataFrame:
     """One row per document with its component's smallest id; ``kept`` marks that document."""
-    signatures = stage_table(docs.sparkSession, shingle_signatures(docs, width), "signatures")
-    same = ["n_shingles", "set_a", "set_b"]
-    filled = signatures.where("n_shingles > 0")
-    sets = filled.groupBy(*same).agg(F.min("doc_id").alias("node"))
-    first = sets.where(F.col("node").isNotNull()).select(F.col("node").alias("doc_id"))
-    nodes = filled.select("doc_id", "keys", "sketch").join(first, "doc_id", "left_semi")
-    components = _link_documents(docs, nodes.dropDuplicates(["doc_id"]), width, min_percent)
-    members = sets.join(components, "node", "left").select(
-        *same, F.coalesce("component", "node").alias("group_id")
-    )
-    own = F.when(F.col("n_shingles") > 0, F.col("group_id")).otherwise(F.col("doc_id"))
     return (
-        signatures.drop("keys", "sketch")
-        .join(members, same, "left")
-        .select("doc_id", "n_shingles", own.alias("component_id"))
+        _grouped_rows(docs, width, min_percent)
+        .select("doc_id", "n_shingles", F.col("first.doc_id").alias("component_id"))
         .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
     )
 

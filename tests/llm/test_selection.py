@@ -78,6 +78,31 @@ def test_near_duplicate_groups_equal_full_comparison(make_docs):
     assert len(set(group)) < len(texts) - 8
 
 
+def _crowd(suffixes):
+    """Texts that share a long template; each has its own words after it."""
+    template = [f"t{k}" for k in range(103)]
+    return [" ".join([*template, *own]) for own in suffixes]
+
+
+def test_links_inside_a_crowd_of_unlinked_documents_are_found(make_docs):
+    n = 4000
+    suffixes = [[f"s{k // 2 if j < 3 and k < 800 else k + n}x{j}" for j in range(15)] for k in range(n)]
+    docs = make_docs([(k * 7919 % n, t, "en", "s") for k, t in enumerate(_crowd(suffixes))])
+    found = {r.doc_id: r.component_id for r in near_duplicates.near_duplicate_groups(docs, width=4).collect()}
+    names = [min(k * 7919 % n, (k ^ 1) * 7919 % n) if k < 800 else k * 7919 % n for k in range(n)]
+    assert found == {k * 7919 % n: name for k, name in enumerate(names)}
+
+
+def test_links_through_common_words_alone_are_found(make_docs):
+    lengths = [2, 9, 20, *range(24, 324)]
+    texts = _crowd([[f"s{k}x{j}" for j in range(size)] for k, size in enumerate(lengths)])
+    docs = make_docs([(k, t, "en", "s") for k, t in enumerate(texts)])
+    found = near_duplicates.near_duplicate_groups(docs, width=4).collect()
+    # texts with a and b own words are linked if 100 / (100 + a + b) is at least 0.8
+    linked = {k for k, size in enumerate(lengths) if size + 2 <= 25}
+    assert {r.doc_id for r in found if r.component_id == 0} == linked
+
+
 def test_benchmark_passages_are_found_whole_edited_and_nowhere_else(spark, make_docs):
     item = prose(11, 40)
     edited = item.replace(item.split()[20], "other", 1)
