@@ -329,13 +329,18 @@ def near_duplicate_groups(
 def keep_one_per_group(
     docs: DataFrame, width: int = SHINGLE_WORDS, min_percent: int = MIN_PERCENT
 ) -> DataFrame:
-    """``docs`` without near duplicates: one row stays of each component, and of each id."""
-    dropped = near_duplicate_groups(docs, width, min_percent).where("not kept")
-    dropped = dropped.select("doc_id").distinct()
-    first = Window.partitionBy("doc_id").orderBy(F.xxhash64("text"))
-    order = "near duplicate order"
-    kept = docs.join(dropped, docs["doc_id"].eqNullSafe(dropped["doc_id"]), "left_anti")
-    return kept.withColumn(order, F.row_number().over(first)).where(F.col(order) == 1).drop(order)
+    """``docs`` without near duplicates: one row stays of each component.
+
+    Rows without words are no duplicates of each other unless all their columns are equal.
+    """
+    key, order = "near duplicate key", "near duplicate order"
+    dropped = _grouped_rows(docs, width, min_percent).where("row <> first.row")
+    dropped = dropped.select(F.col("row").alias(key)).distinct()
+    kept = docs.withColumn(key, row_key()).join(dropped, key, "left_anti")
+    wordless = ~F.coalesce(F.col("text").rlike(r"[^ \t\n\x0B\f\r]"), F.lit(False))
+    whole = F.when(wordless, F.to_json(F.struct(*(docs[c] for c in docs.columns))))
+    first = Window.partitionBy(key, whole).orderBy(key)
+    return kept.withColumn(order, F.row_number().over(first)).where(F.col(order) == 1).select(*docs.columns)
 
 
 def document_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

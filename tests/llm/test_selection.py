@@ -103,6 +103,17 @@ def test_links_through_common_words_alone_are_found(make_docs):
     assert {r.doc_id for r in found if r.component_id == 0} == linked
 
 
+def test_only_near_duplicates_and_equal_rows_are_removed(make_docs):
+    near = " ".join([*prose(1).split()[:-2], "new", "end"])
+    rows = [(None, prose(k), "en", "s") for k in range(1, 6)] + [(9, near, "en", "s")]
+    rows += [(5, prose(k), "en", "s") for k in (11, 12, 13)] + [(6, prose(13) + " more", "en", "s")]
+    rows += [(None, None, lang, "s") for lang in ("en", "en", "fr")]
+    kept = near_duplicates.keep_one_per_group(make_docs(rows)).collect()
+    expected = [(None, prose(k), "en") for k in range(2, 6)] + [(9, near, "en")]
+    expected += [(5, prose(k), "en") for k in (11, 12, 13)] + [(None, None, "en"), (None, None, "fr")]
+    assert sorted(map(str, ((r.doc_id, r.text, r.lang) for r in kept))) == sorted(map(str, expected))
+
+
 def test_benchmark_passages_are_found_whole_edited_and_nowhere_else(spark, make_docs):
     item = prose(11, 40)
     edited = item.replace(item.split()[20], "other", 1)
