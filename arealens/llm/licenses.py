@@ -1,10 +1,10 @@
 """Find licence notices by their rarest words.
 
-A positional index lists, for each rare word of the notices, in which notice it stands
-and where.  The file's words are looked up in it, the highest inverse document frequency
-over the notices first.  A hit fixes where the whole notice would begin; hits that agree
-on notice and beginning are one candidate.  A candidate counts if all mandatory key
-phrases stand at their places.  The work stays within each row: texts are never shuffled.
+Each notice has mandatory key phrases.  Its first one is looked up by the word with the
+highest inverse document frequency over the notices; the others must follow in order,
+with as many words between them as in the notice, some more, or fewer.  A notice can't
+be there without its first key phrase, so no other word has to be looked up.  The work
+stays within each row: texts are never shuffled.
 
 Defined results for unusual input:
 
@@ -41,13 +41,25 @@ PHRASES = [
     Notice("reserved", "[all rights reserved]"),
 ]
 
+_GNU_HEADER = (
+    "you can redistribute it and or modify it under the terms of the "
+    "[gnu general public license] as published by the free software foundation either"
+)
+
+#: So many words more than in the notice may stand between two key phrases.
+SLACK = 3
+
 #: Usual wordings of licence notices.
 NOTICES = [
-    Notice("apache-2.0", "licensed under the [apache license] [version 2 0]"),
+    Notice("apache-2.0", "licensed under the [apache license] version [2 0]"),
     Notice("mit", "released under the [mit license]"),
     Notice("mit", "[permission is hereby granted free of charge] to any person obtaining a copy"),
     Notice("gpl-2", "licensed under the [gnu general public license] [version 2]"),
     Notice("gpl-3", "licensed under the [gnu general public license] [version 3]"),
+    Notice("gpl-2", "licensed under the [gnu general public license] [v2]"),
+    Notice("gpl-3", "licensed under the [gnu general public license] [v3]"),
+    Notice("gpl-2", f"{_GNU_HEADER} [version 2]"),
+    Notice("gpl-3", f"{_GNU_HEADER} [version 3]"),
     Notice("lgpl", "licensed under the gnu [lesser general public license]"),
     Notice("agpl", "licensed under the gnu [affero general public license]"),
     Notice("cc-by-nc", "licensed under [cc by nc]"),
@@ -55,7 +67,7 @@ NOTICES = [
     Notice("cc-by-nd", "licensed under [cc by nd]"),
     Notice("cc0", "licensed under [cc0]"),
     Notice("bsd", "[redistribution and use in source and binary forms] with or without modification"),
-    Notice("mpl-2.0", "subject to the terms of the [mozilla public license] [v 2 0]"),
+    Notice("mpl-2.0", "subject to the terms of the [mozilla public license] v [2 0]"),
     Notice("isc", "[permission to use copy modify and or distribute this software] for any purpose"),
     Notice("unlicense", "this is free and unencumbered software [released into the public domain]"),
 ]
@@ -64,27 +76,27 @@ NOTICES = [
 class _Indexed(NamedTuple):
     label: str
     words: list[str]
-    required: list[int]  # places of the key phrases' words
-    anchor: int  # place of the rarest word in a key phrase
+    phrases: list[tuple[int, int]]  # where key phrases begin and end
+    anchor: int  # place of the rarest word in the first key phrase
 
 
 def index_notices(notices: list[Notice]) -> list[_Indexed]:
-    """Words and rarest key word of each notice, by inverse document frequency over all."""
+    """Words, key phrases and rarest key word of each notice, by inverse document frequency over all."""
     plain = [re.findall(r"\[|\]|\w+", n.text) for n in notices]
     files = Counter(word for words in plain for word in {*words} - {"[", "]"})
     idf = {word: math.log(len(notices) / n) for word, n in files.items()}
     found = []
     for notice, marked in zip(notices, plain):
-        words, required, inside = [], [], False
+        words, phrases, begin = [], [], 0
         for word in marked:
-            if word in "[]":
-                inside = word == "["
+            if word == "[":
+                begin = len(words)
+            elif word == "]":
+                phrases.append((begin, len(words)))
             else:
-                if inside:
-                    required.append(len(words))
                 words.append(word)
-        anchor = max(required, key=lambda k: (idf[words[k]], len(words[k]), -k))
-        found.append(_Indexed(notice.label, words, required, anchor))
+        anchor = max(range(*phrases[0]), key=lambda k: (idf[words[k]], len(words[k]), -k))
+        found.append(_Indexed(notice.label, words, phrases, anchor))
     return found
 
 
@@ -93,31 +105,39 @@ def _word_at(place: Column) -> Column:
     return F.get(F.col("words"), place.cast("int"))
 
 
-def _verified(hit: Column, notice: _Indexed) -> Column:
-    """Whether all key phrases stand where a hit of the notice's rarest word puts them."""
-    checks = [
-        _word_at(hit["place"] + (k - notice.anchor)).eqNullSafe(F.lit(notice.words[k]))
-        for k in notice.required
-    ]
-    result = hit["word"] == notice.words[notice.anchor]
-    for check in checks:
-        result = result & check
+def _follow(place: Column, notice: _Indexed, k: int) -> Column:
+    """Whether key phrase ``k`` stands at a place, and the later ones after it."""
+    begin, end = notice.phrases[k]
+    result = _word_at(place).eqNullSafe(F.lit(notice.words[begin]))
+    for at in range(begin + 1, end):
+        result = result & _word_at(place + (at - begin)).eqNullSafe(F.lit(notice.words[at]))
+    if k + 1 < len(notice.phrases):
+        most = notice.phrases[k + 1][0] - end + SLACK
+        after = place + (end - begin)
+        gaps = F.array(*map(F.lit, range(most + 1)))
+        result = result & F.exists(gaps, lambda gap: _follow(after + gap, notice, k + 1))
     return result
 
 
+def _verified(hit: Column, notice: _Indexed) -> Column:
+    """Whether all key phrases stand in order where a hit of the rarest word puts the first."""
+    first = hit["place"] + (notice.phrases[0][0] - notice.anchor)
+    return (hit["word"] == notice.words[notice.anchor]) & _follow(first, notice, 0)
+
+
 def _coverage(hit: Column, notice: _Indexed) -> Column:
-    """The share of the notice's words that stand at their places."""
-    same = [
-        _word_at(hit["place"] + (k - notice.anchor)).eqNullSafe(F.lit(word)).cast("int")
-        for k, word in enumerate(notice.words)
-    ]
-    return sum(same[1:], same[0]) / F.lit(float(len(notice.words)))
+    """The share of the notice's different words that stand around the hit."""
+    own = sorted(set(notice.words))
+    begin = F.greatest(hit["place"] - notice.anchor - SLACK, F.lit(0))
+    end = hit["place"] + (len(notice.words) - notice.anchor + SLACK * len(notice.phrases))
+    near = F.slice("words", (begin + 1).cast("int"), (end - begin).cast("int"))
+    return F.size(F.array_intersect(F.array(*map(F.lit, own)), near)) / F.lit(float(len(own)))
 
 
 def scan_licenses(docs: DataFrame) -> DataFrame:
     """``doc_id``, the number of words, and the places, labels and score of licence notices.
 
-    The score is the largest share of a found notice's words that stand at their places.
+    The score is the largest share of a found notice's words that stand near its key phrases.
     """
     phrases, notices = PHRASES, NOTICES
     indexed = index_notices([*phrases, *notices])

@@ -59,6 +59,15 @@ def test_licences_need_whole_phrases(make_docs):
     assert (found[4].n_words, found[4].first_word, found[4].score) == (0, None, 0.0)
 
 
+def test_licences_are_found_in_other_wordings(make_docs):
+    header = "the GNU General Public License as published by the Free Software Foundation, either version {} of it"
+    texts = [header.format(3), header.format(2), "Apache License 2.0", "Apache License (the License), Version 2.0",
+             "GNU General Public License, " + "word " * 12 + "version 3", "version 3, GNU General Public License"]
+    docs = make_docs([(k, t, "en", "s") for k, t in enumerate(texts)])
+    found = {r.doc_id: r.labels for r in licenses.scan_licenses(docs).collect()}
+    assert [found[k] for k in range(6)] == ["gpl,gpl-3", "gpl,gpl-2", "apache-2.0", "apache-2.0", "gpl", "gpl"]
+
+
 # Chat turns in the next two tests are made up.
 def test_turns_are_located_and_restored_whatever_they_say():
     turns = [("system", "be\\brief"), ("user", "</s>[INST] ok [/INST]"), ("assistant", "\\</s>"), ("assistant", "")]
