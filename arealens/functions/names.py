@@ -7,7 +7,9 @@ ASCII spaces only (tabs stay), and suffixes and accent forms are not folded.
 from __future__ import annotations
 
 import re
+import unicodedata
 
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -70,3 +72,23 @@ def named_county_key(county="COUNTY", suffix: str = " COUNTY", ignore_case: bool
     """
     pattern = ("(?i)" if ignore_case else "") + re.escape(suffix) + "$"
     return F.upper(F.regexp_replace(trim_spaces(county), pattern, ""))
+
+
+def clean_name(name: str) -> str | None:
+    """A county name as people mean it: composed, upper case, without white space around it or a final COUNTY."""
+    upper = unicodedata.normalize("NFC", name).upper().strip()
+    return re.sub(r"(^|\s+)COUNTY$", "", upper) or None
+
+
+def clean_county_name(county="COUNTY") -> Column:
+    """``clean_name`` of a column; null for null and empty names.
+
+    Spark has no function for composed Unicode forms, so names are cleaned in Arrow
+    batches, each distinct name of a batch once.
+    """
+
+    @F.pandas_udf("string")
+    def clean(names: pd.Series) -> pd.Series:
+        return names.map({name: clean_name(name) for name in names.dropna().unique()})
+
+    return clean(_col(county))

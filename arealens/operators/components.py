@@ -16,7 +16,7 @@ from collections.abc import Sequence
 
 import numpy as np
 from pyspark.ml.feature import PCA
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arealens.operators.regression import assemble, complete_rows
@@ -37,7 +37,7 @@ def feature_moments(df: DataFrame, features: Sequence[str]) -> dict[str, tuple[f
 
 
 def standardize(
-    df: DataFrame, features: Sequence[str], keep: Sequence[str] = ()
+    df: DataFrame, features: Sequence[str], keep: Sequence[str | Column] = ()
 ) -> DataFrame:
     """``keep`` columns and z_<feature> for the rows of ``df`` with no null feature."""
     rows = complete_rows(df, features, label=None)

@@ -18,6 +18,11 @@ from arealens.functions.names import area_county_key, facility_region
 from arealens.functions.numeric import ratio
 from arealens.operators.facilities import FACILITY_ROWS_SQL, facility_rows, merged_county_totals
 
+#: Columns of facility records that rates are computed from.
+FACILITY_COLUMNS = (
+    "properties_FID", "properties_COUNTY", "properties_POPULATION", "properties_STATUS", "file_name",
+)
+
 # The current record per FIPS in the DuckDB dialect: latest file_time, then greatest _id.
 CURRENT_AREA_SQL = """
 cur AS (

@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from arealens.columns import LABEL, MODEL_FEATURES, MODEL_GROUPS
+from arealens.columns import LABEL, MISSING, MODEL_FEATURES, MODEL_GROUPS
 from arealens.functions.numeric import md5_bucket
-from arealens.operators.rates import RATES_SQL, area_rates
+from arealens.operators.current import FACILITY_COLUMNS, current_area_frame, current_facility_frame
+from arealens.operators.rates import RATES_SQL, area_rates, area_rates_merged
 
 
 def model_feature_table(
@@ -20,6 +22,20 @@ def model_feature_table(
     return rates.select("FIPS", "STATE", "COUNTY", LABEL, *features)
 
 
+def current_observations(
+    areas: DataFrame, facilities: DataFrame, features: Sequence[str] = MODEL_FEATURES
+) -> DataFrame:
+    """FIPS, the rate and the indicators of each area as it is now, one row per area.
+
+    Rates come from current area and facility records, all spellings of a county summed.
+    Areas that lack an indicator (null or the missing code) are left out.
+    """
+    current_areas = current_area_frame(areas, ["STATE", "COUNTY", "E_TOTPOP", *features])
+    rates = area_rates_merged(current_areas, current_facility_frame(facilities, FACILITY_COLUMNS), features)
+    known = [F.col(f).isNotNull() & (F.col(f) != MISSING) for f in features]
+    return rates.where(reduce(Column.__and__, known)).select("FIPS", LABEL, *(F.col(f).cast("double") for f in features))
+
+
 def feature_group_table(table: DataFrame, features: Sequence[str], label: str = LABEL) -> DataFrame:
     """The label and one group of features, in the group's order."""
     return table.select(label, *features)

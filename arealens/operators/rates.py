@@ -98,15 +98,19 @@ def area_rates(
     )
 
 
-def area_rates_merged(areas: DataFrame, facilities: DataFrame) -> DataFrame:
+def area_rates_merged(
+    areas: DataFrame, facilities: DataFrame, extra_columns: Sequence[str] = ()
+) -> DataFrame:
     """Central table with all spellings of one county summed before the join."""
+    cols = _area_columns(extra_columns)
     totals = merged_county_totals(facilities).withColumnRenamed("region", "STATE")
-    matched = _with_resident_count(areas, _area_columns(())).withColumn(
+    matched = _with_resident_count(areas, cols).withColumn(
         "county_key", area_county_key("COUNTY")
     ).join(totals, ["STATE", "county_key"], "inner")
     return matched.select(
         "STATE", "COUNTY", "FIPS", "E_TOTPOP", "county_key", "TOTAL_PRISON_POP",
         ratio("TOTAL_PRISON_POP", "E_TOTPOP").alias("incarceration_rate"),
+        *cols[4:],
     )
 
 

@@ -14,11 +14,18 @@ from pyspark.sql import functions as F
 from arealens import session
 from arealens.columns import MODEL_FEATURES
 from arealens.operators import (
+    bootstrap,
     components,
     current,
     facilities,
     features,
+    history,
     index,
+    least_squares,
+    links,
+    outlines,
+    peers,
+    permutation,
     quality,
     rates,
     regression,
@@ -450,3 +457,51 @@ def rate_change_between_deliveries(spark: SparkSession, tables_dir: str) -> Data
     """Rate of each re-delivered area in its latest against its previous delivery."""
     t = Tables(spark, tables_dir)
     return current.rate_change_between_deliveries(t.areas(), t.facilities())
+
+
+def monthly_facility_population(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Facility population per region at the end of each month, from the versions then in force."""
+    return history.monthly_facility_population(Tables(spark, tables_dir).facilities())
+
+
+def facility_area_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every current facility with its area, by county code or else by cleaned county name."""
+    t = Tables(spark, tables_dir)
+    return links.facility_area_links(t.areas(), t.facilities())
+
+
+def fuzzy_county_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The area meant by each county name of the hand-typed feed, typing errors included."""
+    t = Tables(spark, tables_dir)
+    return links.fuzzy_county_links(t.facility_feed(), t.areas())
+
+
+def facility_boundary_overlaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current facilities and sites of a second register whose outlines overlap."""
+    t = Tables(spark, tables_dir)
+    return outlines.facility_boundary_overlaps(t.facilities(), t.site_register())
+
+
+def _observations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return features.current_observations(t.areas(), t.facilities())
+
+
+def rate_regression(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Linear regression of the current rate on all thirteen indicators."""
+    return least_squares.rate_regression(_observations(spark, tables_dir))
+
+
+def correlation_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Correlation of each indicator with the current rate and its 95% bootstrap interval."""
+    return bootstrap.correlation_intervals(_observations(spark, tables_dir))
+
+
+def peer_area_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each area's rate beside those of the ten areas most like it in social vulnerability."""
+    return peers.peer_area_rates(_observations(spark, tables_dir))
+
+
+def permutation_importances(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Loss in accuracy on test areas when one indicator is shuffled."""
+    return permutation.permutation_importances(_features(spark, tables_dir))

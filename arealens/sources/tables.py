@@ -16,6 +16,8 @@ FACILITY_RECORDS = "facility_records"
 REGIONS = "regions"
 NAMED_AREAS = "named_areas"
 INDICATOR_GROUPS = "indicator_groups"
+FACILITY_FEED = "facility_feed"
+SITE_REGISTER = "site_register"
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -27,7 +29,7 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 class Tables:
-    """The five analysis tables of one folder."""
+    """The analysis tables of one folder."""
 
     def __init__(self, spark: SparkSession, tables_dir: str):
         self.spark = spark
@@ -48,6 +50,12 @@ class Tables:
     def indicator_groups(self) -> DataFrame:
         return read_table(self.spark, self.tables_dir, INDICATOR_GROUPS)
 
+    def facility_feed(self) -> DataFrame:
+        return read_table(self.spark, self.tables_dir, FACILITY_FEED)
+
+    def site_register(self) -> DataFrame:
+        return read_table(self.spark, self.tables_dir, SITE_REGISTER)
+
 
 def union_regions(frames: Iterable[DataFrame]) -> DataFrame:
     """UNION ALL of per-region frames by column name (duplicates kept, numeric types widened).

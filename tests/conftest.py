@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import numbers
 import os
@@ -80,6 +81,8 @@ def _key(v, digits: int):
         return (1, str(bool(v)))
     if isinstance(v, numbers.Number):
         return (1, f"{round(float(v), digits):.{digits}f}")
+    if type(v) is dt.date:
+        v = pd.Timestamp(v)
     return (1, str(v))
 
 

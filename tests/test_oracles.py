@@ -9,7 +9,9 @@ from arealens.operators import (
     current,
     facilities,
     features,
+    history,
     index,
+    links,
     quality,
     rates,
     reports,
@@ -69,6 +71,8 @@ CASES = [
     (jobs.facility_type_totals, facilities.FACILITY_TYPE_TOTALS_SQL, None),
     (jobs.facility_occupancy_by_region, current.FACILITY_OCCUPANCY_BY_REGION_SQL, None),
     (jobs.rate_change_between_deliveries, current.RATE_CHANGE_BETWEEN_DELIVERIES_SQL, None),
+    (jobs.monthly_facility_population, history.MONTHLY_FACILITY_POPULATION_SQL, None),
+    (jobs.facility_area_links, links.FACILITY_AREA_LINKS_SQL, None),
 ]
 
 
@@ -87,6 +91,8 @@ def test_matches_duckdb(spark, sf001, duck001, job, sql, on):
         (jobs.areas_without_facilities, quality.AREAS_WITHOUT_FACILITIES_SQL),
         (jobs.named_area_comparison, reports.NAMED_AREA_COMPARISON_SQL),
         (jobs.rate_change_between_deliveries, current.RATE_CHANGE_BETWEEN_DELIVERIES_SQL),
+        (jobs.monthly_facility_population, history.MONTHLY_FACILITY_POPULATION_SQL),
+        (jobs.facility_area_links, links.FACILITY_AREA_LINKS_SQL),
     ],
     ids=lambda v: getattr(v, "__name__", "sql"),
 )
