@@ -10,8 +10,8 @@ Words are compared through an index of grams of variable length:
    a single changed letter can affect at most, wherever it stands.
 3. One gram more than that, the word's rarest ones, are looked up.  A word one letter apart
    has at least one of them, shifted by a letter at most.
-4. For the words found, the lists of grams are merged: they have to share as many as a
-   changed letter leaves.  What remains is compared letter by letter.
+4. For the words found, the lists of grams are merged, as bit patterns: neither may lack more
+   of the other's than a changed letter can affect.  What remains is compared letter by letter.
 
 Defined results for unusual input:
 
@@ -25,12 +25,13 @@ from __future__ import annotations
 
 import os
 import re
+import zlib
 from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arealens.session import stage_table
@@ -43,8 +44,8 @@ MIN_RATIO = 2
 
 SHORTEST, LONGEST = 2, 4
 #: A gram found in a larger share of all places is replaced by longer ones.  So the dictionary
-#: holds at most 100 grams of each length that go on, whatever the number of words.
-FREQUENT_SHARE = 0.01
+#: holds at most 5,000 grams of each length that go on, whatever the number of words.
+FREQUENT_SHARE = 0.0002
 END = "$"
 
 _LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -94,45 +95,49 @@ def word_grams(word: str, frequent: set[str], longest: int = LONGEST) -> tuple[l
 
 
 def indexed_words(words: DataFrame, longest: int = LONGEST) -> DataFrame:
-    """Each word with its ``grams`` (place, gram) and how many of them one change leaves, ``sure``."""
+    """Each word with its ``grams``, their bit pattern, and how many one change can affect."""
     frequent = frequent_grams(words, longest)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             parts = [word_grams(word, frequent, longest) for word in batch.column(0).to_pylist()]
-            grams = pa.array([own for own, _ in parts], pa.list_(pa.string()))
-            sure = pa.array([len(own) - affected for own, affected in parts], pa.int32())
-            yield pa.RecordBatch.from_arrays([*batch.columns, grams, sure], names=["word", "n", "grams", "sure"])
+            bits = np.zeros(len(parts), dtype=np.uint64)
+            for k, (grams, _) in enumerate(parts):
+                for gram in grams:
+                    bits[k] |= np.uint64(1 << zlib.crc32(gram.encode()) % 64)
+            columns = [batch.column(0), pa.array([grams for grams, _ in parts], pa.list_(pa.string()))]
+            columns += [pa.array(bits.view(np.int64)), pa.array([affected for _, affected in parts], pa.int32())]
+            yield pa.RecordBatch.from_arrays(columns, names=["word", "grams", "bits", "affected"])
 
-    return words.select("word", "n").mapInArrow(run, "word string, n bigint, grams array<string>, sure int")
+    return words.select("word").mapInArrow(run, "word string, grams array<string>, bits bigint, affected int")
 
 
 def near_words(indexed: DataFrame) -> DataFrame:
-    """Pairs ``a`` < ``b`` of words that differ by one inserted, deleted or replaced letter."""
-    placed = indexed.select("word", F.posexplode("grams").alias("at", "gram"))
+    """Pairs ``a``, ``b`` of words that differ by one inserted, deleted or replaced letter.
+
+    The shorter word of a pair looks up the longer one, and equally long ones each other.
+    """
+    letters = F.length("word").alias("letters")
+    placed = indexed.select(F.struct("word", "bits", "affected").alias("b"), letters, F.posexplode("grams").alias("at", "gram"))
     often = placed.groupBy("gram").agg(F.count("*").alias("often"))
-    ranked = placed.join(often, "gram").groupBy("word").agg(F.array_sort(F.collect_list(F.struct("often", "gram", "at"))).alias("ranked"))
-    sought = indexed.join(ranked, "word")
-    rarest = F.slice("ranked", F.lit(1), F.size("grams") - F.col("sure") + 1)
-    own = [F.col("word").alias("a"), F.col("grams").alias("a_grams"), F.col("sure").alias("a_sure")]
-    left = sought.select(*own, F.explode(rarest).alias("g")).select(
-        "a", "a_grams", "a_sure", "g.gram", F.explode(F.array(*(F.col("g.at") + k for k in (-1, 0, 1)))).alias("at")
-    )
-    other = [F.col("word").alias("b"), F.col("grams").alias("b_grams"), F.col("sure").alias("b_sure")]
-    right = indexed.select(*other, F.posexplode("grams").alias("at", "gram"))
-    close = (F.col("a") < F.col("b")) & (F.abs(F.length("a") - F.length("b")) <= 1)
-    found = left.join(right, ["gram", "at"]).where(close)
-    return found.where(_common("a_grams", "b_grams") >= F.greatest("a_sure", "b_sure")).where(
-        F.levenshtein("a", "b", 1) == 1
-    ).select("a", "b").distinct()
-
-
-def _common(a: str, b: str):
-    """How many grams of one list the other has, or more if some repeat."""
-    return F.greatest(
-        F.size(F.filter(a, lambda g: F.array_contains(b, g))), F.size(F.filter(b, lambda g: F.array_contains(a, g)))
+    own = F.array_sort(F.collect_list(F.struct("often", "gram", "at")))
+    ranked = placed.join(often, "gram").groupBy(F.col("b").alias("a"), "letters").agg(own.alias("own"))
+    rarest = F.explode(F.slice("own", F.lit(1), F.col("a.affected") + 1)).alias("g")
+    moves = F.array(*(F.struct(F.lit(more).alias("more"), F.lit(by).alias("by")) for more, by in ((0, 0), (1, 0), (1, 1))))
+    sought = ranked.select("a", "letters", rarest).select("a", "letters", "g", F.explode(moves).alias("move"))
+    sought = sought.select(
+        "a", "g.gram", (F.col("letters") + F.col("move.more")).alias("letters"), (F.col("g.at") + F.col("move.by")).alias("at")
     )
 
+    def lacks(x: str, y: str) -> Column:
+        return F.bit_count(F.col(f"{x}.bits").bitwiseAND(F.bitwise_not(F.col(f"{y}.bits"))))
+
+    merged = (lacks("a", "b") <= F.col("a.affected")) & (lacks("b", "a") <= F.col("b.affected"))
+    once = (F.length("a.word") < F.col("letters")) | (F.col("a.word") < F.col("b.word"))
+    found = sought.join(placed, ["gram", "letters", "at"]).where(once & merged)
+    found = found.select(F.col("a.word").alias("a"), F.col("b.word").alias("b"))
+    return found.where(F.levenshtein("a", "b", 1) == 1).distinct()
+
 
 def _roots(forms: DataFrame) -> DataFrame:
     """Follow ``form`` from each word to the last.  Steps double each round; a form is twice as frequent as its word."""
