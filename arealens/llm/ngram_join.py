@@ -6,7 +6,7 @@ How many first ones count follows from the similarity asked for: to share 90% of
 n-grams, two sets can't differ in more than a tenth.
 
 1. Documents with enough n-grams that nobody else has are set aside: their first ones
-   are all their own.  A quarter of the n-grams, chosen by hash, is enough to see that.
+   are all their own.  A fifth of the n-grams, chosen by hash, is enough to see that.
 2. For the others, n-grams are counted exactly and the first ones joined.  Sizes, places
    in the order (what follows can't make up for what is missing) and bit patterns of the
    whole sets (which bound how far the sets differ) leave few pairs.
@@ -43,7 +43,7 @@ from arealens.session import stage_table
 WORDS = 3
 MIN_PERCENT = 90
 #: One n-gram in so many is looked at to find documents that share too little with others.
-PROBE_EVERY = 4
+PROBE_EVERY = 5
 #: 64-bit words of a set's bit pattern.
 PATTERN_WORDS = 4
 
@@ -86,13 +86,19 @@ def first_ones(size: Column, min_percent: int) -> Column:
     return size - F.ceil(size * min_percent / F.lit(100)) + 1
 
 
+def _short(ngram: Column) -> Column:
+    """48 bits of an n-gram's hash.  Two that share them are taken for one, which can only add pairs to verify."""
+    return F.shiftrightunsigned(ngram, 16)
+
+
 def sociable_nodes(signatures: DataFrame, min_percent: int) -> DataFrame:
-    """Nodes that may be similar to another: too few of their n-grams are known to be theirs alone."""
-    owners = signatures.select(F.explode("probe").alias("ngram"), "node").groupBy("ngram")
+    """Numbered nodes that may be similar to another: too few of their n-grams are known to be theirs alone."""
+    owners = signatures.select(F.explode("probe").alias("ngram"), "node").groupBy(_short(F.col("ngram")).alias("ngram"))
     alone = owners.agg(F.min("node").alias("node"), F.max("node").alias("other")).where("node = other")
     nodes = signatures.where("size > 0").groupBy("node").agg(F.min("size").alias("size"), F.min("row").alias("row"))
     counted = nodes.join(alone.groupBy("node").agg(F.count("*").alias("alone")), "node", "left")
-    return counted.where(F.coalesce("alone", F.lit(0)) < first_ones(F.col("size"), min_percent)).select("row", "node")
+    sociable = counted.where(F.coalesce("alone", F.lit(0)) < first_ones(F.col("size"), min_percent))
+    return sociable.select("row", "node", F.monotonically_increasing_id().alias("number"))
 
 
 def _whole_sets(docs: DataFrame, nodes: DataFrame, width: int) -> DataFrame:
@@ -110,7 +116,7 @@ def _whole_sets(docs: DataFrame, nodes: DataFrame, width: int) -> DataFrame:
             columns += [pa.array([_signed(s) for s in sets], lists), pa.array(patterns, lists)]
             yield pa.RecordBatch.from_arrays(columns, names=["node", "size", "ngrams", "pattern"])
 
-    texts = docs.select(_row_key(), "text").join(nodes, "row").select("node", "text")
+    texts = docs.select(_row_key(), "text").join(nodes, "row").select(F.col("number").alias("node"), "text")
     schema = "node bigint, size bigint, ngrams array<bigint>, pattern array<bigint>"
     return texts.mapInArrow(run, schema).dropDuplicates(["node"])
 
@@ -118,16 +124,18 @@ def _whole_sets(docs: DataFrame, nodes: DataFrame, width: int) -> DataFrame:
 def rare_first(sets: DataFrame, min_percent: int) -> DataFrame:
     """The first n-grams of each set that others have, too, with their ``place``.
 
-    ``own`` counts those that come before them all, since nobody else has them.
+    ``own`` counts those that come before them all, since nobody else has them.  An n-gram
+    is told by how many sets have it, then by its hash; as one number it sorts by both.
     """
     each = sets.select("node", F.explode("ngrams").alias("ngram"))
     often = each.groupBy("ngram").agg(F.count("*").alias("often")).where("often > 1")
-    shared = each.join(often, "ngram").groupBy("node").agg(F.array_sort(F.collect_list(F.struct("often", "ngram"))).alias("shared"))
+    rank = F.shiftleft(F.least("often", F.lit(32767)), 48).bitwiseOR(_short(F.col("ngram")))
+    shared = each.join(often, "ngram").groupBy("node").agg(F.array_sort(F.collect_list(rank)).alias("shared"))
     placed = sets.drop("ngrams").join(shared, "node").withColumn("own", F.col("size") - F.size("shared"))
     length = F.greatest(first_ones(F.col("size"), min_percent) - F.col("own"), F.lit(0)).cast("int")
     first = placed.withColumn("first", F.slice("shared", F.lit(1), length))
     places = first.select("node", "size", "own", "pattern", F.posexplode("first").alias("at", "ngram"))
-    return places.select("node", "size", "own", "pattern", "ngram.ngram", (F.col("own") + F.col("at")).alias("place"))
+    return places.select("node", "size", "own", "pattern", "ngram", (F.col("own") + F.col("at")).alias("place"))
 
 
 def _may_be_similar(min_percent: int) -> Column:
@@ -148,6 +156,7 @@ def _pairs(joined: DataFrame) -> DataFrame:
 
 def verified(sets: DataFrame, pairs: DataFrame, min_percent: int) -> DataFrame:
     """Pairs whose full sets are similar enough."""
+    pairs = stage_table(sets.sparkSession, pairs, "ngram-pairs")
     own = sets.select("node", "size", "ngrams")
     both = pairs.join(own.toDF("a", "a_size", "a_ngrams"), "a").join(own.toDF("b", "b_size", "b_ngrams"), "b")
     common = F.size(F.array_intersect("a_ngrams", "b_ngrams"))
@@ -181,10 +190,12 @@ def similar_documents(docs: DataFrame, width: int = WORDS, min_percent: int = MI
     sets = stage_table(spark, _whole_sets(docs, nodes, width), "ngram-sets")
     rows = signatures.select("doc_id", "size", "node")
     ids = rows.where("size > 0").groupBy("node").agg(F.min("doc_id").alias("least"))
-    linked = ids.join(_components(sets, min_percent), "node", "left")
-    linked = linked.withColumn("component", F.coalesce("component", "node"))
-    names = linked.groupBy("component").agg(F.min("least").alias("component_id"))
-    named = linked.join(names, "component").select("node", "component_id")
+    linked = _components(sets, min_percent).toDF("number", "component")
+    linked = linked.union(linked.select("component", "component").distinct())
+    linked = linked.join(nodes, "number").select("node", "component").join(ids, "node")
+    names = linked.groupBy("component").agg(F.min("least").alias("name"))
+    named = ids.join(linked.join(names, "component").select("node", "name"), "node", "left")
+    named = named.select("node", F.coalesce("name", "least").alias("component_id"))
     alone = F.when(F.col("size") == 0, F.col("doc_id")).otherwise(F.col("component_id"))
     return rows.join(named, "node", "left").select("doc_id", F.col("size").alias("n_shingles"), alone.alias("component_id"))
 
