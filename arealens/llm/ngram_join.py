@@ -157,7 +157,8 @@ def _pairs(joined: DataFrame) -> DataFrame:
 def verified(sets: DataFrame, pairs: DataFrame, min_percent: int) -> DataFrame:
     """Pairs whose full sets are similar enough."""
     pairs = stage_table(sets.sparkSession, pairs, "ngram-pairs")
-    own = sets.select("node", "size", "ngrams")
+    ends = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    own = sets.select("node", "size", "ngrams").join(ends, "node", "left_semi")
     both = pairs.join(own.toDF("a", "a_size", "a_ngrams"), "a").join(own.toDF("b", "b_size", "b_ngrams"), "b")
     common = F.size(F.array_intersect("a_ngrams", "b_ngrams"))
     return both.where(common * 100 >= (F.col("a_size") + F.col("b_size") - common) * min_percent).select("a", "b")
