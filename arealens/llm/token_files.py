@@ -8,6 +8,7 @@ then frames in ascending order of ``doc_id``; an index table tells each frame's
 Defined results for unusual input:
 
 * null and empty texts have the end id only;
+* a text of any length is one frame, held in memory whole by the task that writes it;
 * repeated rows are stored each; rows without an id come last;
 * an empty table gives an empty index; other columns are not read.
 """
@@ -25,7 +26,8 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from arealens.llm.files import open_new, open_part
+from arealens.llm.files import open_new, open_part, share_reads
+from arealens.llm.words import Words, column_words
 from arealens.session import new_run_dir, stage_table
 
 END_ID = 1
@@ -35,16 +37,18 @@ TRAINING_DOCS = 400
 TRAINING_CHARS = 20_000
 DICTIONARY_BYTES = 64 << 10
 
-#: Words whose ids a worker process remembers, over all its tasks, before it starts anew.
-_REMEMBERED = 1_000_000
+#: Bytes of words' ids that a worker process remembers, over all its tasks, before it starts anew.
+_REMEMBERED_BYTES = 128 << 20
+_ENTRY_BYTES = 150  # what Python takes to remember a word, besides its ids
 _ROWS = 500
 
 
 class Encoder:
-    """Encodes texts word by word, each distinct word once.
+    """Encodes whole columns of texts, looking each distinct word up once per run of rows.
 
     No token of the tokenizer spans white space, so the ids of a text are those of its
-    words.  Ids are little-endian, in two bytes where the vocabulary allows.
+    words.  Words are told apart by 64-bit hashes.  Ids are little-endian, in two bytes
+    where the vocabulary allows.
     """
 
     def __init__(self, path: str):
@@ -54,16 +58,34 @@ class Encoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.end = np.array([END_ID], self.dtype).tobytes()
-        self.known: dict[bytes, bytes] = {}
-
-    def encode(self, texts: list[str | None]) -> list[bytes]:
-        texts = [(text or "").encode().split() for text in texts]
-        if len(self.known) > _REMEMBERED:
-            self.known = {}
-        new = list({word for words in texts for word in words if word not in self.known})
-        found = self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-        self.known.update((w, np.array(e.ids, self.dtype).tobytes()) for w, e in zip(new, found))
-        return [b"".join(map(self.known.__getitem__, words)) + self.end for words in texts]
+        self.known: dict[int, bytes] = {}
+        self.held = 0
+
+    def _learn(self, words: Words, hashes: list[int], firsts: np.ndarray) -> None:
+        """Encode those of a run's distinct words that aren't known yet."""
+        if self.held > _REMEMBERED_BYTES:
+            self.known, self.held = {}, 0
+        new = [(h, words.spell(k).decode()) for h, k in zip(hashes, firsts) if h not in self.known]
+        found = self.tokenizer.encode_batch_fast([word for _, word in new], add_special_tokens=False)
+        for (h, _), encoding in zip(new, found):
+            self.known[h] = ids = np.array(encoding.ids, self.dtype).tobytes()
+            self.held += len(ids) + _ENTRY_BYTES
+
+    def encode(self, texts: pa.Array) -> Iterator[bytes]:
+        """Each text's ids and the end id."""
+        for words in column_words(texts, lower=False):
+            distinct, firsts, word = np.unique(words.hashes, return_index=True, return_inverse=True)
+            hashes = distinct.tolist()
+            self._learn(words, hashes, firsts)
+            each = [self.known[h] for h in hashes]
+            every = np.frombuffer(b"".join(each), self.dtype)
+            sizes = np.array([len(ids) // self.dtype.itemsize for ids in each], np.int64)
+            begins, size = (np.cumsum(sizes) - sizes)[word], sizes[word]
+            ends = np.concatenate([[0], np.cumsum(size)])
+            ids = every[np.repeat(begins - ends[:-1], size) + np.arange(ends[-1])]
+            cuts = ends[words.bounds]
+            for lo, hi in zip(cuts[:-1], cuts[1:]):
+                yield ids[lo:hi].tobytes() + self.end
 
 
 @lru_cache(maxsize=1)
@@ -78,7 +100,7 @@ def train_dictionary(docs: DataFrame, tokenizer: str) -> bytes:
     chosen = short.select(F.xxhash64("text").alias("place")).distinct().orderBy("place").limit(TRAINING_DOCS)
     last = chosen.agg(F.max("place")).first()[0]
     rows = short.where(F.xxhash64("text") <= (last or 0)).distinct().orderBy("text").collect()
-    samples = Encoder(tokenizer).encode([r.text for r in rows])
+    samples = list(Encoder(tokenizer).encode(pa.array([r.text for r in rows], pa.string())))
     if len(samples) < TRAINING_DOCS:  # too few to train on: the samples themselves serve
         return b"".join(samples)[-DICTIONARY_BYTES:] or bytes(8)
     return zstandard.train_dictionary(DICTIONARY_BYTES, samples).as_bytes()
@@ -100,7 +122,7 @@ def _write(folder: str, tokenizer: str, dictionary: bytes):
                     path, out = open_new(folder, ".ids")
                     out.write(hashlib.sha256(dictionary).digest())
                 rows = []
-                for doc_id, ids in zip(part.column(0).to_pylist(), encoder.encode(part.column(1).to_pylist())):
+                for doc_id, ids in zip(part.column(0).to_pylist(), encoder.encode(part.column(1))):
                     frame, n = frames.compress(ids), len(ids) // encoder.dtype.itemsize
                     rows.append((path, encoder.dtype.str, doc_id, out.tell(), len(frame), n, before))
                     out.write(frame)
@@ -164,7 +186,7 @@ def read_token_files(index: DataFrame, dictionary: bytes) -> DataFrame:
 
     Any selection of the index's rows reads just those documents.
     """
-    rows = index.select("file", "dtype", "offset", "length", "doc_id", "start")
+    rows = share_reads(index.select("file", "dtype", "offset", "length", "doc_id", "start"))
     return rows.mapInArrow(_read(dictionary), "doc_id bigint, start bigint, ids binary")
 
 

@@ -47,6 +47,13 @@ class Words(NamedTuple):
     first: int
     hashes: np.ndarray  # uint64, all rows' words one after another
     bounds: np.ndarray  # row i has hashes[bounds[i]:bounds[i + 1]]
+    data: np.ndarray  # UTF-8 bytes of these rows
+    places: np.ndarray  # where in ``data`` each word begins
+
+    def spell(self, k: int) -> bytes:
+        """The ``k``-th word itself."""
+        end = self.places[k + 1] if k + 1 < len(self.places) else len(self.data)
+        return self.data[self.places[k] : end].tobytes().rstrip(_SPACES.tobytes())
 
 
 def _powers(n: int) -> np.ndarray:
@@ -55,8 +62,8 @@ def _powers(n: int) -> np.ndarray:
     return np.multiply.accumulate(out)
 
 
-def _hash_words(data: np.ndarray, ends: np.ndarray, lower: bool) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words in ``data`` and the word bounds of texts that end at ``ends``."""
+def _hash_words(data: np.ndarray, ends: np.ndarray, lower: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of all words in ``data``, the word bounds of texts that end at ``ends``, and the words' places."""
     begins = ends[:-1]
     is_word = _IS_WORD[data]
     starts = is_word.copy()
@@ -66,12 +73,12 @@ def _hash_words(data: np.ndarray, ends: np.ndarray, lower: bool) -> tuple[np.nda
     at = np.flatnonzero(starts)
     bounds = np.searchsorted(at, ends)
     if not len(at):
-        return np.empty(0, dtype=np.uint64), bounds
+        return np.empty(0, dtype=np.uint64), bounds, at
     values = _TABLES[lower][data[at[0] :]]
     lengths = np.diff(at, append=len(data))
     place = np.arange(at[0], len(data)) - np.repeat(at, lengths)
     values *= _powers(int(lengths.max()))[place]
-    return mix(np.add.reduceat(values, at - at[0])), bounds
+    return mix(np.add.reduceat(values, at - at[0])), bounds, at
 
 
 def column_words(column: pa.Array, lower: bool = True) -> Iterator[Words]:
@@ -89,8 +96,8 @@ def column_words(column: pa.Array, lower: bool = True) -> Iterator[Words]:
         stop = int(np.searchsorted(offsets, offsets[row] + CHUNK_BYTES, side="right")) - 1
         stop = min(max(stop, row + 1), len(column))
         lo, hi = offsets[row], offsets[stop]
-        hashes, bounds = _hash_words(data[lo:hi], offsets[row : stop + 1] - lo, lower)
-        yield Words(row, hashes, bounds)
+        hashes, bounds, places = _hash_words(data[lo:hi], offsets[row : stop + 1] - lo, lower)
+        yield Words(row, hashes, bounds, data[lo:hi], places)
         row = stop
 
 
