@@ -10,6 +10,7 @@ Defined results for unusual input:
 * a null payload is empty; payloads under 100 bytes are never replaced by revisits;
 * of equal payloads the smallest page id keeps the body; repeated rows of that id all
   do, and rows without an id never serve as the original of another;
+* a payload of any length is one record, held in memory whole by the task that copies it;
 * an empty table gives no archive and an empty index.
 """
 
@@ -23,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from arealens.llm.files import open_new, open_part, open_stream
+from arealens.llm.files import open_new, open_part, open_stream, share_reads
 from arealens.session import new_run_dir, stage_table
 
 #: Shorter payloads are stored again rather than referred to.
@@ -145,9 +146,10 @@ def normalise_archives(archives: DataFrame) -> DataFrame:
     One task reads one archive at a time, as a gzip stream can't be entered midway.
     """
     spark = archives.sparkSession
-    files = archives.select("file").distinct()
+    files = stage_table(spark, archives.select("file").distinct(), "archive-files")
+    tasks = max(files.count(), 1)  # a given number, so that Spark doesn't merge the few short rows
     writer = _normalise(new_run_dir(spark, "web-archives"))
-    return stage_table(spark, files.repartition("file").mapInArrow(writer, _INDEX), "web-archive-index")
+    return stage_table(spark, files.repartition(tasks).mapInArrow(writer, _INDEX), "web-archive-index")
 
 
 def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -171,7 +173,7 @@ def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def read_records(index: DataFrame) -> DataFrame:
     """Headers, by lower-case name, and payload of the indexed records, and of no others."""
-    rows = index.select("file", "offset", "length")
+    rows = share_reads(index.select("file", "offset", "length"))
     return rows.mapInArrow(_read, "headers map<string,string>, payload binary")
 
 

@@ -1,6 +1,7 @@
 """Language-model scores, licences, chat formats, token files and archives."""
 
 import gzip
+import hashlib
 import math
 import os
 import zlib
@@ -9,8 +10,9 @@ from collections import Counter
 import numpy as np
 import pytest
 from corpora import make_docs, odd_docs, prose
+from pyspark.sql import functions as F
 
-from arealens.llm import chat_format, language_model, licenses, token_files, web_archives
+from arealens.llm import chat_format, files, language_model, licenses, token_files, web_archives
 from arealens.llm.chat_format import INSTRUCTIONS, Template, render_turns
 
 __all__ = ["make_docs", "odd_docs"]  # fixtures
@@ -68,7 +70,7 @@ def test_licences_are_found_in_other_wordings(make_docs):
     assert [found[k] for k in range(6)] == ["gpl,gpl-3", "gpl,gpl-2", "apache-2.0", "apache-2.0", "gpl", "gpl"]
 
 
-# Chat turns in the next two tests are made up.
+# Chat turns in the next three tests are made up.
 def test_turns_are_located_and_restored_whatever_they_say():
     turns = [("system", "be\\brief"), ("user", "</s>[INST] ok [/INST]"), ("assistant", "\\</s>"), ("assistant", "")]
     done = render_turns(turns, INSTRUCTIONS)
@@ -76,8 +78,26 @@ def test_turns_are_located_and_restored_whatever_they_say():
     assert done.text.count("</s>") - done.text.count("\\</s>") == 3 and not done.rewrites_history
 
 
+def test_turns_are_parsed_from_marks_and_masked_whatever_characters_they_hold(spark):
+    strange = ["\ufdd0", "\U000f0000 </s>", " [/INST]", "<s>[INST] a [/INST]", "<role>x</role> y </s>", "\\", " ", "", "\n<"]
+    roles = ["user", "assistant", "system", "</role>", "", "assistant", "user", "<", "assistant"]
+    turns = list(zip(roles, strange))
+    assert INSTRUCTIONS.parse(INSTRUCTIONS.render(turns)) == turns
+    talks = {1: turns, 2: [("user", "a\ufdd0b\U000f0000"), ("assistant", "yes")], 3: [("assistant", "twice")] * 2}
+    rows = [(k, n if k < 3 else 0, *turn) for k, talk in talks.items() for n, turn in enumerate(talk)]
+    table = spark.createDataFrame(rows, "conv_id bigint, turn bigint, role string, text string")
+    formatted = chat_format.format_conversations(table)
+    found = {r.conv_id: r for r in chat_format.digest_formatted(formatted).collect()}
+    digest = lambda text: hashlib.sha256(text.encode()).hexdigest()
+    for k, talk in talks.items():
+        loss = "".join(text for role, text in talk if role == "assistant")
+        assert found[k].turns_sha256 == digest("".join(f"{role}\n{text}\n" for role, text in talk))
+        assert (found[k].n_turns, found[k].loss_chars, found[k].loss_sha256) == (len(talk), len(loss), digest(loss))
+    assert chat_format.digest_formatted(chat_format.format_conversations(table.limit(0))).count() == 0
+
+
 def test_templates_that_rewrite_history_are_detected(spark):
-    last_only = Template(lambda turns: f"{len(turns)}:{turns[-1][1]}" if turns else "", str)
+    last_only = Template(lambda turns: f"{len(turns)}:{turns[-1][1]}" if turns else "", str, lambda text: [])
     assert render_turns([("user", "a"), ("user", "b")], last_only).rewrites_history
     rows = [(1, 1, "assistant", "yes"), (1, 0, "user", None), (None, None, None, None)]
     table = spark.createDataFrame(rows, "conv_id bigint, turn bigint, role string, text string")
@@ -106,6 +126,25 @@ def test_token_files_round_trip(odd_docs):
     assert [r.doc_id for r in stored[:-1]] == sorted(r.doc_id for r in stored[:-1])
     one = token_files.read_token_files(index.where("doc_id = 24"), dictionary).collect()
     assert len(one) == 1
+    none = token_files.write_token_files(odd_docs.limit(0), path, dictionary)
+    assert token_files.read_token_files(none, dictionary).count() == 0
+
+
+def test_archives_are_rewritten_and_read_by_several_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(files, "READ_BYTES", (4000, 1000))
+    rows = [(k, "u", os.urandom(1000).hex()) for k in range(24)]
+    pages = web_archives.mark_revisits(spark.createDataFrame(rows, "page_id bigint, url string, html string"))
+    records = [web_archives.record_bytes(r.asDict()) for r in pages.collect()]
+    for k in range(8):
+        (tmp_path / f"{k}.warc.gz").write_bytes(gzip.compress(b"".join(records[k::8])))
+    archives = spark.createDataFrame([(str(tmp_path / f"{k}.warc.gz"),) for k in range(8)], "file string")
+    index = web_archives.normalise_archives(archives)
+    writers = {os.path.basename(r.file).split("-")[1] for r in index.select("file").distinct().collect()}
+    assert len(writers) == 8
+    read = web_archives.read_records(index)
+    assert read.select(F.spark_partition_id()).distinct().count() > 4
+    assert read.count() == 24
+    assert web_archives.read_records(web_archives.normalise_archives(archives.limit(0))).count() == 0
 
 
 def test_archives_of_one_stream_become_readable_by_record(spark, tmp_path):
@@ -115,8 +154,8 @@ def test_archives_of_one_stream_become_readable_by_record(spark, tmp_path):
     records = [web_archives.record_bytes(r.asDict()) for r in pages.collect()]
     (tmp_path / "a.warc.gz").write_bytes(gzip.compress(b"".join(records)))
     (tmp_path / "empty.warc.gz").write_bytes(gzip.compress(b""))
-    files = [(str(tmp_path / name),) for name in ("a.warc.gz", "empty.warc.gz")]
-    index = web_archives.normalise_archives(spark.createDataFrame(files, "file string"))
+    paths = [(str(tmp_path / name),) for name in ("a.warc.gz", "empty.warc.gz")]
+    index = web_archives.normalise_archives(spark.createDataFrame(paths, "file string"))
     found = {r.page_id: r for r in web_archives.archived_pages(web_archives.read_records(index)).collect()}
     assert {k: (r.record_type, r.refers_to, r.payload_bytes) for k, r in found.items()} == {
         5: ("revisit", 2, len(body.encode())),
