@@ -43,8 +43,11 @@ DEPTH = 6
 #: Neighbours on one side that share at least this many values are candidates.
 MIN_PREFIX = 2
 NEIGHBOURS = 2
-#: Shingles of more crowded documents than this are common.
-COMMON = 64
+#: Shingles are ranked by how many of these numbers of crowded documents they exceed.
+#: Those that exceed none join nothing; those that exceed all are common.
+CROWDS = (1, 2, 4, 8, 16, 64)
+#: 64-bit words of a set's bit pattern, which tells sets apart that differ by too much to be linked.
+PATTERN_WORDS = 8
 #: Tasks that share the documents of one common shingle.
 SALTS = 16
 
@@ -217,24 +220,33 @@ def _each_shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield pa.RecordBatch.from_arrays([pa.array(every)], names=["shingle"])
 
 
-def _rarest_shingles(bitmap: np.ndarray, min_percent: int):
-    """Per set: its size, its rarest shingles up to the length of which similar sets share one, and a hash of its common ones."""
+def _rarest_shingles(bitmaps: list[np.ndarray], min_percent: int):
+    """Per set: its size, its rarest shingles, a hash of its common ones, and its bit pattern.
+
+    The rarest are as many as it takes for similar sets to share one, without those of a
+    single set.  Bit b of the pattern says whether an odd number of shingles falls on b.
+    """
+    bits = 64 * PATTERN_WORDS
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, rare, common, template = [], [], [], []
+            sizes, rare, common, template, patterns = [], [], [], [], []
             for value in batch.column(1):
                 own = np.frombuffer(value.as_buffer(), np.uint64)
-                often = _is_set(bitmap, own >> np.uint64(64 - FILTER_BITS))
-                length = len(own) * (100 - min_percent) // 100 + 1
+                place = own >> np.uint64(64 - FILTER_BITS)
+                rank = sum(_is_set(bitmap, place).astype(np.int8) for bitmap in bitmaps)
+                often = rank == len(bitmaps)
+                first = np.argsort(rank, kind="stable")[: len(own) * (100 - min_percent) // 100 + 1]
                 sizes.append(len(own))
-                rare.append(own[~often][:length].view(np.int64))
-                common.append(own[often][: length - len(rare[-1])].view(np.int64))
+                rare.append(own[first[(rank[first] > 0) & ~often[first]]].view(np.int64))
+                common.append(own[first[often[first]]].view(np.int64))
                 template.append(int(mix(own[often] ^ _SALTS[0]).sum().view(np.int64)))
+                odd = np.bincount((own % np.uint64(bits)).astype(np.int64), minlength=bits) & 1
+                patterns.append(np.packbits(odd.astype(np.uint8)).view(np.int64))
             lists = pa.list_(pa.int64())
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(rare, lists), pa.array(common, lists), pa.array(template, pa.int64())],
-                names=["node", "size", "rare", "common", "template"],
+                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(rare, lists), pa.array(common, lists), pa.array(template, pa.int64()), pa.array(patterns, lists)],
+                names=["node", "size", "rare", "common", "template", "pattern"],
             )
 
     return run
@@ -248,26 +260,30 @@ def crowded_pairs(sets: DataFrame, components: DataFrame, min_percent: int) -> D
     similar pairs have nothing but common shingles in common.  Of the sets with equal
     common shingles the smallest is then similar to whatever the others are similar to,
     so it stands for them: each set meets only these, and the components are the same
-    as if all pairs had been compared.
+    as if all pairs had been compared.  Two sets differ by at least as many shingles as
+    their patterns do by bits, so most pairs that aren't similar are never made.
     """
     spark = sets.sparkSession
     counts = sets.select("shingles").mapInArrow(_each_shingle, "shingle bigint").groupBy("shingle").count()
-    bitmap = _bitmap(counts.where(F.col("count") > COMMON).select(_place("shingle").alias("place")))
-    schema = "node bigint, size bigint, rare array<bigint>, common array<bigint>, template bigint"
-    rarest = stage_table(spark, sets.mapInArrow(_rarest_shingles(bitmap, min_percent), schema), "rarest-shingles")
+    counts = stage_table(spark, counts.where("count > 1").select(_place("shingle").alias("place"), "count"), "shared-shingles")
+    bitmaps = [_bitmap(counts.where(F.col("count") > crowd)) for crowd in CROWDS]
+    schema = "node bigint, size bigint, rare array<bigint>, common array<bigint>, template bigint, pattern array<bigint>"
+    rarest = stage_table(spark, sets.mapInArrow(_rarest_shingles(bitmaps, min_percent), schema), "rarest-shingles")
     smallest = rarest.where(F.size("common") > 0).groupBy("template").agg(F.min(F.struct("size", "node")).alias("least"))
     smallest = smallest.select(F.col("least.node").alias("node"), F.lit(True).alias("stands"))
     known = rarest.join(components, "node", "left").join(smallest, "node", "left").select(
-        "node", "size", "rare", "common", F.coalesce("component", "node").alias("group"), F.coalesce("stands", F.lit(False)).alias("stands")
+        "node", "size", "pattern", "rare", "common", F.coalesce("component", "node").alias("group"), F.coalesce("stands", F.lit(False)).alias("stands")
     )
     known = stage_table(spark, known, "rarest-shingles")
 
     def meet(shingles: str, left: DataFrame, right: DataFrame, once: Column) -> DataFrame:
-        own = ["node", "size", "group", "stands"]
+        own = ["node", "size", "pattern", "group", "stands"]
         x = left.select(F.explode(shingles).alias("shingle"), "salt", F.struct(*own).alias("x"))
         y = right.select(F.explode(shingles).alias("shingle"), "salt", F.struct(*own).alias("y"))
         least, most = F.least("x.size", "y.size"), F.greatest("x.size", "y.size")
-        fits = (F.col("x.group") != F.col("y.group")) & (100 * least >= min_percent * most) & once
+        apart = (F.bit_count(F.col("x.pattern")[k].bitwiseXOR(F.col("y.pattern")[k])) for k in range(PATTERN_WORDS))
+        near = (100 + min_percent) * sum(apart, F.lit(0)) <= (100 - min_percent) * (least + most)
+        fits = (F.col("x.group") != F.col("y.group")) & (100 * least >= min_percent * most) & once & near
         found = x.join(y, ["shingle", "salt"]).where(fits)
         return found.select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b"))
 
