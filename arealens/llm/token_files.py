@@ -38,7 +38,7 @@ TRAINING_CHARS = 20_000
 DICTIONARY_BYTES = 64 << 10
 
 #: Bytes of words' ids that a worker process remembers, over all its tasks, before it starts anew.
-_REMEMBERED_BYTES = 128 << 20
+_REMEMBERED_BYTES = 256 << 20
 _ENTRY_BYTES = 150  # what Python takes to remember a word, besides its ids
 _ROWS = 500
 
