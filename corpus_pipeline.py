@@ -6,6 +6,7 @@ import os
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from arealens.llm.decontamination import drop_contaminated
 from arealens.llm.mixing import mix_documents
@@ -37,8 +38,19 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
 
 def shard_rows(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Give every row its shard and its slot there."""
-    return shard_documents(docs).select("row.*", "size", "shard", "slot")
+    """Give every row its size, its shard and its slot there.
+
+    Where the documents have a column of such a name, theirs keeps it and the new one is
+    called ``new_size``, ``new_shard`` or ``new_slot``.
+    """
+    taken = {name.lower() for name in docs.columns}
+    added = []
+    for column in ("size", "shard", "slot"):
+        name = column
+        while name in taken:
+            name = f"new_{name}"
+        added.append(F.col(column).alias(name))
+    return shard_documents(docs).select("row.*", *added)
 
 
 #: Each stage takes what the one before it kept; all but the last return the documents' columns.
