@@ -23,9 +23,9 @@ def model_feature_table(
 
 
 def current_observations(
-    areas: DataFrame, facilities: DataFrame, features: Sequence[str] = MODEL_FEATURES
+    areas: DataFrame, facilities: DataFrame, features: Sequence[str] = MODEL_FEATURES, further: Sequence[str] = ()
 ) -> DataFrame:
-    """FIPS, the rate and the indicators of each area as it is now, one row per area.
+    """FIPS, the rate, ``further`` rate columns and the indicators of each area as it is now, one row per area.
 
     Rates come from current area and facility records, all spellings of a county summed.
     Areas that lack an indicator (null or the missing code) are left out.
@@ -33,7 +33,7 @@ def current_observations(
     current_areas = current_area_frame(areas, ["STATE", "COUNTY", "E_TOTPOP", *features])
     rates = area_rates_merged(current_areas, current_facility_frame(facilities, FACILITY_COLUMNS), features)
     known = [F.col(f).isNotNull() & (F.col(f) != MISSING) for f in features]
-    return rates.where(reduce(Column.__and__, known)).select("FIPS", LABEL, *(F.col(f).cast("double") for f in features))
+    return rates.where(reduce(Column.__and__, known)).select("FIPS", LABEL, *further, *(F.col(f).cast("double") for f in features))
 
 
 def feature_group_table(table: DataFrame, features: Sequence[str], label: str = LABEL) -> DataFrame:

@@ -17,6 +17,7 @@ from arealens.operators import (
     bootstrap,
     components,
     current,
+    expected,
     facilities,
     features,
     history,
@@ -505,3 +506,12 @@ def peer_area_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def permutation_importances(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Loss in accuracy on test areas when one indicator is shuffled."""
     return permutation.permutation_importances(_features(spark, tables_dir))
+
+
+def expected_region_population(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Facility population per region beside what its areas' social vulnerability predicts."""
+    t = Tables(spark, tables_dir)
+    further = ["STATE", "E_TOTPOP", "TOTAL_PRISON_POP"]
+    return expected.expected_region_population(
+        features.current_observations(t.areas(), t.facilities(), further=further)
+    )
