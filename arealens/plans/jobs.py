@@ -28,6 +28,7 @@ from arealens.operators import (
     peers,
     permutation,
     quality,
+    rate_history,
     rates,
     regression,
     reports,
@@ -465,6 +466,12 @@ def monthly_facility_population(spark: SparkSession, tables_dir: str) -> DataFra
     return history.monthly_facility_population(Tables(spark, tables_dir).facilities())
 
 
+def area_rate_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every area's rate over time, in runs of days without a change."""
+    t = Tables(spark, tables_dir)
+    return rate_history.area_rate_history(t.areas(), t.facilities())
+
+
 def facility_area_links(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every current facility with its area, by county code or else by cleaned county name."""
     t = Tables(spark, tables_dir)

@@ -13,6 +13,7 @@ from arealens.operators import (
     index,
     links,
     quality,
+    rate_history,
     rates,
     reports,
     stats,
@@ -72,6 +73,7 @@ CASES = [
     (jobs.facility_occupancy_by_region, current.FACILITY_OCCUPANCY_BY_REGION_SQL, None),
     (jobs.rate_change_between_deliveries, current.RATE_CHANGE_BETWEEN_DELIVERIES_SQL, None),
     (jobs.monthly_facility_population, history.MONTHLY_FACILITY_POPULATION_SQL, None),
+    (jobs.area_rate_history, rate_history.AREA_RATE_HISTORY_SQL, None),
     (jobs.facility_area_links, links.FACILITY_AREA_LINKS_SQL, None),
 ]
 
@@ -92,6 +94,7 @@ def test_matches_duckdb(spark, sf001, duck001, job, sql, on):
         (jobs.named_area_comparison, reports.NAMED_AREA_COMPARISON_SQL),
         (jobs.rate_change_between_deliveries, current.RATE_CHANGE_BETWEEN_DELIVERIES_SQL),
         (jobs.monthly_facility_population, history.MONTHLY_FACILITY_POPULATION_SQL),
+        (jobs.area_rate_history, rate_history.AREA_RATE_HISTORY_SQL),
         (jobs.facility_area_links, links.FACILITY_AREA_LINKS_SQL),
     ],
     ids=lambda v: getattr(v, "__name__", "sql"),
