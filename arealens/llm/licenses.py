@@ -1,14 +1,17 @@
-"""Find licence notices by their rarest words.
+"""Find licence notices through a positional index of their words.
 
-Each notice has mandatory key phrases.  Its first one is looked up by the word with the
-highest inverse document frequency over the notices; the others must follow in order,
-with as many words between them as in the notice, some more, or fewer.  A notice can't
-be there without its first key phrase, so no other word has to be looked up.  The work
-stays within each row: texts are never shuffled.
+The index knows every place of every word in the notices.  Of a text's words those are
+looked up that are among the rarest of some notice, by inverse document frequency over the
+notices.  Each place of such a word says where a notice would begin; where two words of one
+notice agree on that, give or take a few words, its mandatory key phrases are compared: they
+must follow in order, with as many words between them as in the notice, some more, or fewer.  The rarest
+words come from the key phrases, so the index loses no notice whose key phrases are there.
+The work stays within each row: texts are never shuffled.
 
 Defined results for unusual input:
 
 * null and empty texts have no words, no places and score 0;
+* texts of any length are searched whole, each notice at every place;
 * repeated rows give equal results; an empty table gives an empty one;
 * only ``doc_id`` and ``text`` are read, so other columns never clash.
 """
@@ -18,7 +21,8 @@ from __future__ import annotations
 import math
 import os
 import re
-from collections import Counter
+from collections import Counter, defaultdict
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -41,143 +45,225 @@ PHRASES = [
     Notice("reserved", "[all rights reserved]"),
 ]
 
-_GNU_HEADER = (
-    "you can redistribute it and or modify it under the terms of the "
-    "[gnu general public license] as published by the free software foundation either"
-)
-
 #: So many words more than in the notice may stand between two key phrases.
 SLACK = 3
 
-#: Usual wordings of licence notices.
+#: So many of a notice's rarest key words are looked up.
+LOOKED_UP = 2
+
+
+def _gnu_header(name: str, version: str) -> str:
+    return (
+        f"this program is free software you can redistribute it and or modify it under the terms of the {name} "
+        f"as published by the free software foundation either {version} of the license or at your option any "
+        "later version"
+    )
+
+
+#: Usual wordings of licence notices: short mentions, headers of files, and identifiers.
 NOTICES = [
     Notice("apache-2.0", "licensed under the [apache license] version [2 0]"),
+    Notice(
+        "apache-2.0",
+        "licensed under the [apache license] version [2 0] the license you may not use this file except in "
+        "compliance with the license you may obtain a copy of the license at",
+    ),
+    Notice("apache-2.0", "[spdx license identifier] [apache 2 0]"),
     Notice("mit", "released under the [mit license]"),
     Notice("mit", "[permission is hereby granted free of charge] to any person obtaining a copy"),
+    Notice(
+        "mit",
+        "[permission is hereby granted free of charge] to any person obtaining a copy of this software and "
+        "associated documentation files the software to deal in the software without restriction",
+    ),
+    Notice("mit", "[spdx license identifier] [mit]"),
     Notice("gpl-2", "licensed under the [gnu general public license] [version 2]"),
     Notice("gpl-3", "licensed under the [gnu general public license] [version 3]"),
     Notice("gpl-2", "licensed under the [gnu general public license] [v2]"),
     Notice("gpl-3", "licensed under the [gnu general public license] [v3]"),
-    Notice("gpl-2", f"{_GNU_HEADER} [version 2]"),
-    Notice("gpl-3", f"{_GNU_HEADER} [version 3]"),
+    Notice("gpl-2", _gnu_header("[gnu general public license]", "[version 2]")),
+    Notice("gpl-3", _gnu_header("[gnu general public license]", "[version 3]")),
+    Notice("gpl-2", "[spdx license identifier] [gpl 2 0]"),
+    Notice("gpl-3", "[spdx license identifier] [gpl 3 0]"),
     Notice("lgpl", "licensed under the gnu [lesser general public license]"),
+    Notice("lgpl", _gnu_header("gnu [lesser general public license]", "version 3")),
+    Notice("lgpl", "[spdx license identifier] [lgpl]"),
     Notice("agpl", "licensed under the gnu [affero general public license]"),
+    Notice("agpl", _gnu_header("gnu [affero general public license]", "version 3")),
+    Notice("agpl", "[spdx license identifier] [agpl]"),
     Notice("cc-by-nc", "licensed under [cc by nc]"),
     Notice("cc-by-sa", "licensed under [cc by sa]"),
     Notice("cc-by-nd", "licensed under [cc by nd]"),
     Notice("cc0", "licensed under [cc0]"),
     Notice("bsd", "[redistribution and use in source and binary forms] with or without modification"),
+    Notice(
+        "bsd",
+        "[redistribution and use in source and binary forms] with or without modification are permitted "
+        "provided that the following conditions are met",
+    ),
+    Notice("bsd", "[spdx license identifier] [bsd]"),
     Notice("mpl-2.0", "subject to the terms of the [mozilla public license] v [2 0]"),
+    Notice("mpl-2.0", "[spdx license identifier] [mpl 2 0]"),
     Notice("isc", "[permission to use copy modify and or distribute this software] for any purpose"),
     Notice("unlicense", "this is free and unencumbered software [released into the public domain]"),
 ]
 
 
-class _Indexed(NamedTuple):
+class KeyPhrase(NamedTuple):
+    """A key phrase and how many words at most may stand between the one before and it."""
+
+    begin: int
+    words: list[str]
+    most: int
+
+
+class Template(NamedTuple):
+    """A notice's words and key phrases; ``rare`` are places of its rarest key words, in the first phrase first."""
+
     label: str
     words: list[str]
-    phrases: list[tuple[int, int]]  # where key phrases begin and end
-    anchor: int  # place of the rarest word in the first key phrase
-
-
-def index_notices(notices: list[Notice]) -> list[_Indexed]:
-    """Words, key phrases and rarest key word of each notice, by inverse document frequency over all."""
-    plain = [re.findall(r"\[|\]|\w+", n.text) for n in notices]
-    files = Counter(word for words in plain for word in {*words} - {"[", "]"})
-    idf = {word: math.log(len(notices) / n) for word, n in files.items()}
-    found = []
-    for notice, marked in zip(notices, plain):
-        words, phrases, begin = [], [], 0
-        for word in marked:
-            if word == "[":
-                begin = len(words)
-            elif word == "]":
-                phrases.append((begin, len(words)))
-            else:
-                words.append(word)
-        anchor = max(range(*phrases[0]), key=lambda k: (idf[words[k]], len(words[k]), -k))
-        found.append(_Indexed(notice.label, words, phrases, anchor))
-    return found
-
-
-def _word_at(place: Column) -> Column:
-    """The text's word at a place counted from 0; null outside the text."""
-    return F.get(F.col("words"), place.cast("int"))
-
-
-def _follow(place: Column, notice: _Indexed, k: int) -> Column:
-    """Whether key phrase ``k`` stands at a place, and the later ones after it."""
-    begin, end = notice.phrases[k]
-    result = _word_at(place).eqNullSafe(F.lit(notice.words[begin]))
-    for at in range(begin + 1, end):
-        result = result & _word_at(place + (at - begin)).eqNullSafe(F.lit(notice.words[at]))
-    if k + 1 < len(notice.phrases):
-        most = notice.phrases[k + 1][0] - end + SLACK
-        after = place + (end - begin)
-        gaps = F.array(*map(F.lit, range(most + 1)))
-        result = result & F.exists(gaps, lambda gap: _follow(after + gap, notice, k + 1))
-    return result
-
-
-def _verified(hit: Column, notice: _Indexed) -> Column:
-    """Whether all key phrases stand in order where a hit of the rarest word puts the first."""
-    first = hit["place"] + (notice.phrases[0][0] - notice.anchor)
-    return (hit["word"] == notice.words[notice.anchor]) & _follow(first, notice, 0)
-
-
-def _coverage(hit: Column, notice: _Indexed) -> Column:
-    """The share of the notice's different words that stand around the hit."""
-    own = sorted(set(notice.words))
-    begin = F.greatest(hit["place"] - notice.anchor - SLACK, F.lit(0))
-    end = hit["place"] + (len(notice.words) - notice.anchor + SLACK * len(notice.phrases))
-    near = F.slice("words", (begin + 1).cast("int"), (end - begin).cast("int"))
-    return F.size(F.array_intersect(F.array(*map(F.lit, own)), near)) / F.lit(float(len(own)))
-
-
-def scan_licenses(docs: DataFrame) -> DataFrame:
+    phrases: list[KeyPhrase]
+    rare: list[int]
+
+    @property
+    def drift(self) -> int:
+        """How far two key words may disagree on where the notice begins."""
+        return sum(max(p.most - SLACK, SLACK) for p in self.phrases[1:])
+
+
+def _key_phrases(text: str) -> tuple[list[str], list[KeyPhrase]]:
+    words, phrases, begin, end = [], [], 0, 0
+    for word in re.findall(r"\[|\]|\w+", text):
+        if word == "[":
+            begin = len(words)
+        elif word == "]":
+            phrases.append(KeyPhrase(begin, words[begin:], begin - end + SLACK if phrases else 0))
+            end = len(words)
+        else:
+            words.append(word)
+    return words, phrases
+
+
+def read_notices(notices: Sequence[Notice]) -> list[Template]:
+    """Each notice's key phrases and rarest key words, by inverse document frequency over all notices."""
+    read = [_key_phrases(n.text) for n in notices]
+    files = Counter(word for words, _ in read for word in set(words))
+    templates = []
+    for notice, (words, phrases) in zip(notices, read):
+
+        def rarity(place: int) -> tuple:
+            word = words[place]  # words of one or two letters are frequent in any text
+            return len(word) > 2, math.log(len(notices) / files[word]), len(word), -place
+
+        first = max(range(phrases[0].begin, phrases[0].begin + len(phrases[0].words)), key=rarity)
+        others = {p.begin + k for p in phrases for k in range(len(p.words))} - {first}
+        # one phrase alone is compared at once; agreement would only repeat that
+        count = LOOKED_UP - 1 if len(phrases) > 1 or len(words) > len(phrases[0].words) else 0
+        templates.append(Template(notice.label, words, phrases, [first, *sorted(others, key=rarity)[::-1][:count]]))
+    return templates
+
+
+def _literal(values: Sequence) -> Column:
+    """A constant array, of arrays where the values are lists."""
+    return F.array(*(_literal(v) if isinstance(v, list) else F.lit(v) for v in values))
+
+
+def _postings(templates: Sequence[Template]) -> Column:
+    """A constant map of each looked-up word to all its places in the notices."""
+    looked_up = {t.words[place] for t in templates for place in t.rare}
+    places = defaultdict(list)
+    for number, template in enumerate(templates):
+        for place, word in enumerate(template.words):
+            if word in looked_up:
+                first = F.lit(place == template.rare[0]).alias("first")
+                places[word].append(F.struct(F.lit(number).alias("notice"), F.lit(place).alias("place"), first))
+    return F.create_map(*(c for word in sorted(places) for c in (F.lit(word), F.array(*places[word]))))
+
+
+def _agreeing(templates: Sequence[Template]) -> Column:
+    """Votes of notices' rarest words with which another word of the notice agrees."""
+    drift = _literal([t.drift for t in templates])
+    alone = _literal([len(t.rare) == 1 for t in templates])
+
+    def near(vote: Column, other: Column) -> Column:
+        same = other["notice"] == vote["notice"]
+        return F.coalesce(same & (F.abs(other["start"] - vote["start"]) <= F.get(drift, vote["notice"])), F.lit(False))
+
+    # votes are sorted, so the next one on either side is the closest
+    neighbours = lambda vote, i: near(vote, F.get("votes", i - 1)) | near(vote, F.get("votes", i + 1))
+    return F.filter("votes", lambda vote, i: vote["first"] & (F.get(alone, vote["notice"]) | neighbours(vote, i)))
+
+
+def _has_key_phrases(templates: Sequence[Template], vote: Column) -> Column:
+    """Whether a notice's key phrases follow one another from where the vote puts the first."""
+    phrases = F.array(*(
+        F.array(*(F.struct(_literal(p.words).alias("words"), F.lit(p.most).alias("most")) for p in t.phrases))
+        for t in templates
+    ))
+    begin = vote["start"] + F.get(_literal([t.phrases[0].begin for t in templates]), vote["notice"])
+
+    def ends(end: Column, phrase: Column) -> Column:
+        length = F.size(phrase["words"])
+        places = F.sequence(end, end + phrase["most"])
+        there = lambda place: (place >= 0) & (F.slice("words", F.greatest(place, F.lit(0)) + 1, length) == phrase["words"])
+        return F.transform(F.filter(places, there), lambda place: place + length)
+
+    # all places where the phrases so far can end
+    after = lambda reached, phrase: F.array_distinct(F.flatten(F.transform(reached, lambda end: ends(end, phrase))))
+    return F.size(F.aggregate(F.get(phrases, vote["notice"]), F.array(begin), after)) > 0
+
+
+def _coverage(templates: Sequence[Template], vote: Column) -> Column:
+    """The share of the notice's different words that stand around its place."""
+    own = F.get(_literal([sorted(set(t.words)) for t in templates]), vote["notice"])
+    length = F.get(_literal([len(t.words) + t.drift + SLACK for t in templates]), vote["notice"])
+    begin = F.greatest(vote["start"] - SLACK, F.lit(0))
+    near = F.slice("words", begin + 1, vote["start"] + length - begin)
+    return F.size(F.array_intersect(own, near)) / F.size(own)
+
+
+def scan_licenses(docs: DataFrame, notices: Sequence[Notice] = NOTICES) -> DataFrame:
     """``doc_id``, the number of words, and the places, labels and score of licence notices.
 
     The score is the largest share of a found notice's words that stand near its key phrases.
     """
-    phrases, notices = PHRASES, NOTICES
-    indexed = index_notices([*phrases, *notices])
-    rare = sorted({n.words[n.anchor] for n in indexed})
+    templates = read_notices([*PHRASES, *notices])
+    rare = sorted({t.words[place] for t in templates for place in t.rare})
     # the Kelvin sign is the one character that lower() would turn into an ASCII letter
     text = F.lower(F.replace(F.coalesce("text", F.lit("")), F.lit("\u212a"), F.lit("\u0138")))
     words = docs.select("doc_id", F.regexp_extract_all(text, F.lit(f"({WORD})"), 1).alias("words"))
     numbered = F.transform("words", lambda w, i: F.when(w.isin(rare), F.struct(i.alias("place"), w.alias("word"))))
     hits = words.withColumn("hits", F.array_compact(numbered))
 
-    def found(notice: _Indexed) -> Column:
-        verified = F.filter("hits", lambda hit: _verified(hit, notice))
+    def votes(hit: Column) -> Column:
         return F.transform(
-            verified,
-            lambda hit: F.struct(
-                F.lit(notice.label).alias("label"),
-                (hit["place"] - notice.anchor).cast("bigint").alias("first"),
-                _coverage(hit, notice).alias("share"),
-            ),
+            F.element_at(_postings(templates), hit["word"]),
+            lambda at: F.struct(at["notice"], (hit["place"] - at["place"]).alias("start"), at["first"]),
         )
 
-    base = F.concat(*map(found, indexed[: len(phrases)]))
-    every = F.concat(*map(found, indexed))
-    none = F.array().cast("array<struct<label:string,first:bigint,share:double>>")
-    any_hit = F.size("hits") > 0
-    scanned = hits.select(
-        "doc_id",
-        F.size("words").cast("bigint").alias("n_words"),
-        F.when(any_hit, base).otherwise(none).alias("base"),
-        F.when(any_hit, every).otherwise(none).alias("every"),
+    voted = hits.withColumn("votes", F.sort_array(F.flatten(F.transform("hits", votes))))
+    agreed = voted.withColumn("agreed", _agreeing(templates))
+    labels = _literal([t.label for t in templates])
+    found = F.transform(
+        F.filter("agreed", lambda vote: _has_key_phrases(templates, vote)),
+        lambda vote: F.struct(
+            F.get(labels, vote["notice"]).alias("label"),
+            (vote["notice"] < len(PHRASES)).alias("counted"),
+            vote["start"].cast("bigint").alias("first"),
+            _coverage(templates, vote).alias("share"),
+        ),
     )
-    labels = lambda places: F.array_join(F.array_sort(F.array_distinct(F.col(places)["label"])), ",")
+    scanned = agreed.select("doc_id", F.size("words").cast("bigint").alias("n_words"), found.alias("every"))
+    scanned = scanned.withColumn("base", F.filter("every", lambda place: place["counted"]))
+    joined = lambda places: F.array_join(F.array_sort(F.array_distinct(F.col(places)["label"])), ",")
     return scanned.select(
         "doc_id",
         "n_words",
         F.size("base").cast("bigint").alias("n_base"),
         F.array_min(F.col("base")["first"]).alias("first_word"),
         F.array_max(F.col("base")["first"]).alias("last_word"),
-        labels("base").alias("base_labels"),
-        labels("every").alias("labels"),
+        joined("base").alias("base_labels"),
+        joined("every").alias("labels"),
         F.coalesce(F.array_max(F.col("every")["share"]), F.lit(0.0)).alias("score"),
     )
 

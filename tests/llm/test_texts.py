@@ -4,6 +4,7 @@ import gzip
 import hashlib
 import math
 import os
+import re
 import zlib
 from collections import Counter
 
@@ -70,6 +71,45 @@ def test_licences_are_found_in_other_wordings(make_docs):
     assert [found[k] for k in range(6)] == ["gpl,gpl-3", "gpl,gpl-2", "apache-2.0", "apache-2.0", "gpl", "gpl"]
 
 
+def test_licence_index_finds_what_comparing_each_notice_everywhere_finds(make_docs):
+    """Texts are made up of pieces of notices, with words left out, added and swapped."""
+    notices = [*licenses.PHRASES, *licenses.NOTICES]
+    patterns = []
+    for notice in notices:
+        parts = re.split(r" ?[\[\]] ?", notice.text)[1:-1]
+        pattern = f"{parts[0]} "
+        for between, phrase in zip(parts[1::2], parts[2::2]):
+            pattern += rf"(?:\S+ ){{0,{len(between.split()) + licenses.SLACK}}}{phrase} "
+        patterns.append((notice.label, re.compile(rf"(?<!\S)(?={pattern})")))
+    rng = np.random.default_rng(5)
+    texts = []
+    for _ in range(400):
+        words = []
+        for k in rng.integers(len(notices), size=rng.integers(1, 5)):
+            own = re.findall(r"\w+", notices[k].text)
+            for word in own[rng.integers(3) :]:
+                change = rng.random()
+                words += [] if change < 0.03 else [word, "other"] if change < 0.08 else [word]
+        texts.append(" ".join(words))
+    found = {r.doc_id: r for r in licenses.scan_licenses(make_docs([(k, t, "en", "s") for k, t in enumerate(texts)])).collect()}
+    seen = set()
+    for k, text in enumerate(texts):
+        places = [(label, m.start()) for label, pattern in patterns for m in pattern.finditer(f"{text} ")]
+        assert found[k].labels == ",".join(sorted({label for label, _ in places})), text
+        base = [at for label, at in places if label in ("cc-by", "gpl", "reserved")]
+        assert found[k].n_base == len(base)
+        assert found[k].first_word == (len(text[: min(base)].split()) if base else None)
+        seen |= {label for label, _ in places}
+    assert seen == {n.label for n in notices}
+
+
+def test_fuller_notices_score_higher(make_docs):
+    header = licenses.NOTICES[1].text
+    texts = [re.sub(r"[\[\]]", "", header), "Apache License 2.0", "the licence is open"]
+    found = {r.doc_id: r.score for r in licenses.scan_licenses(make_docs([(k, t, "", "") for k, t in enumerate(texts)])).collect()}
+    assert found[0] == 1.0 > found[1] > found[2] == 0.0
+
+
 # Chat turns in the next three tests are made up.
 def test_turns_are_located_and_restored_whatever_they_say():
     turns = [("system", "be\\brief"), ("user", "</s>[INST] ok [/INST]"), ("assistant", "\\</s>"), ("assistant", "")]
