@@ -173,24 +173,49 @@ def _is_set(bitmap: np.ndarray, place: np.ndarray) -> np.ndarray:
     return (bitmap[place >> 3] >> (place & 7).astype(np.uint8) & 1).astype(bool)
 
 
+def _pattern(own: np.ndarray) -> np.ndarray:
+    """A set's bit pattern: bit b says whether an odd number of shingles falls on b."""
+    bits = 64 * PATTERN_WORDS
+    odd = np.bincount((own % np.uint64(bits)).astype(np.int64), minlength=bits) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
+def _may_link(min_percent: int) -> Column:
+    """Whether sets ``x`` and ``y`` can be similar, by their sizes and patterns.
+
+    Two sets differ by at least as many shingles as their patterns do by bits.
+    """
+    least, most = F.least("x.size", "y.size"), F.greatest("x.size", "y.size")
+    apart = (F.bit_count(F.col("x.pattern")[k].bitwiseXOR(F.col("y.pattern")[k])) for k in range(PATTERN_WORDS))
+    near = (100 + min_percent) * sum(apart, F.lit(0)) <= (100 - min_percent) * (least + most)
+    return (100 * least >= min_percent * most) & near
+
+
 def _shingle_sets(docs: DataFrame, nodes: DataFrame, width: int) -> DataFrame:
-    """Shingle sets of these nodes, and of few others; texts aren't shuffled."""
+    """Shingle sets of these nodes, and of few others, with sizes and patterns; texts aren't shuffled."""
     bitmap = _bitmap(nodes.select(_place("node").alias("place")))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             batch = batch.filter(pa.array(_is_set(bitmap, batch.column(2).to_numpy())))
             sets = [
-                np.unique(text_shingles(words.hashes[lo:hi], width)).tobytes()
+                np.unique(text_shingles(words.hashes[lo:hi], width))
                 for words in column_words(batch.column(1))
                 for lo, hi in zip(words.bounds[:-1], words.bounds[1:])
             ]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(sets, pa.binary())], names=["node", "shingles"]
+                [
+                    batch.column(0),
+                    pa.array([own.tobytes() for own in sets], pa.binary()),
+                    pa.array([len(own) for own in sets], pa.int64()),
+                    pa.array([_pattern(own) for own in sets], pa.list_(pa.int64())),
+                ],
+                names=["node", "shingles", "size", "pattern"],
             )
 
     texts = docs.select(row_key().alias("node"), "text").withColumn("place", _place("node"))
-    sets = texts.mapInArrow(run, "node bigint, shingles binary").dropDuplicates(["node"])
+    schema = "node bigint, shingles binary, size bigint, pattern array<bigint>"
+    sets = texts.mapInArrow(run, schema).dropDuplicates(["node"])
     return stage_table(docs.sparkSession, sets, "shingle-sets")
 
 
@@ -208,8 +233,16 @@ def _similar(min_percent: int):
     return run
 
 
+def alike_pairs(sets: DataFrame, pairs: DataFrame, min_percent: int) -> DataFrame:
+    """Pairs without those that sizes and patterns show to be unlike, so that few whole sets are shuffled."""
+    outline = F.struct("size", "pattern")
+    x, y = (sets.select(F.col("node").alias(a), outline.alias(b)) for a, b in (("a", "x"), ("b", "y")))
+    return pairs.join(x, "a").join(y, "b").where(_may_link(min_percent)).select("a", "b")
+
+
 def linked_pairs(sets: DataFrame, pairs: DataFrame, min_percent: int) -> DataFrame:
     """Pairs whose full shingle sets are similar enough for a link."""
+    sets = sets.select("node", "shingles")
     both = pairs.join(sets.toDF("a", "left"), "a").join(sets.toDF("b", "right"), "b")
     return both.select("a", "b", "left", "right").mapInArrow(_similar(min_percent), "a bigint, b bigint")
 
@@ -224,9 +257,8 @@ def _rarest_shingles(bitmaps: list[np.ndarray], min_percent: int):
     """Per set: its size, its rarest shingles, a hash of its common ones, and its bit pattern.
 
     The rarest are as many as it takes for similar sets to share one, without those of a
-    single set.  Bit b of the pattern says whether an odd number of shingles falls on b.
+    single set.
     """
-    bits = 64 * PATTERN_WORDS
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -241,8 +273,7 @@ def _rarest_shingles(bitmaps: list[np.ndarray], min_percent: int):
                 rare.append(own[first[(rank[first] > 0) & ~often[first]]].view(np.int64))
                 common.append(own[first[often[first]]].view(np.int64))
                 template.append(int(mix(own[often] ^ _SALTS[0]).sum().view(np.int64)))
-                odd = np.bincount((own % np.uint64(bits)).astype(np.int64), minlength=bits) & 1
-                patterns.append(np.packbits(odd.astype(np.uint8)).view(np.int64))
+                patterns.append(_pattern(own))
             lists = pa.list_(pa.int64())
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(sizes, pa.int64()), pa.array(rare, lists), pa.array(common, lists), pa.array(template, pa.int64()), pa.array(patterns, lists)],
@@ -260,8 +291,8 @@ def crowded_pairs(sets: DataFrame, components: DataFrame, min_percent: int) -> D
     similar pairs have nothing but common shingles in common.  Of the sets with equal
     common shingles the smallest is then similar to whatever the others are similar to,
     so it stands for them: each set meets only these, and the components are the same
-    as if all pairs had been compared.  Two sets differ by at least as many shingles as
-    their patterns do by bits, so most pairs that aren't similar are never made.
+    as if all pairs had been compared.  Sizes and patterns tell most unlike sets apart, so
+    most pairs that aren't similar are never made.
     """
     spark = sets.sparkSession
     counts = sets.select("shingles").mapInArrow(_each_shingle, "shingle bigint").groupBy("shingle").count()
@@ -280,10 +311,7 @@ def crowded_pairs(sets: DataFrame, components: DataFrame, min_percent: int) -> D
         own = ["node", "size", "pattern", "group", "stands"]
         x = left.select(F.explode(shingles).alias("shingle"), "salt", F.struct(*own).alias("x"))
         y = right.select(F.explode(shingles).alias("shingle"), "salt", F.struct(*own).alias("y"))
-        least, most = F.least("x.size", "y.size"), F.greatest("x.size", "y.size")
-        apart = (F.bit_count(F.col("x.pattern")[k].bitwiseXOR(F.col("y.pattern")[k])) for k in range(PATTERN_WORDS))
-        near = (100 + min_percent) * sum(apart, F.lit(0)) <= (100 - min_percent) * (least + most)
-        fits = (F.col("x.group") != F.col("y.group")) & (100 * least >= min_percent * most) & once & near
+        fits = (F.col("x.group") != F.col("y.group")) & once & _may_link(min_percent)
         found = x.join(y, ["shingle", "salt"]).where(fits)
         return found.select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b"))
 
@@ -304,8 +332,9 @@ def _link_documents(docs: DataFrame, nodes: DataFrame, width: int, min_percent:
     found = stage_table(spark, candidate_pairs(nodes), "candidates")
     pairs, crowded = found.where("a <> b"), found.where("a = b").select(F.col("a").alias("node"))
     sets = _shingle_sets(docs, found.select(F.explode(F.array("a", "b")).alias("node")), width)
-    components = connected_components(linked_pairs(sets, pairs, min_percent))
-    more = crowded_pairs(sets.join(crowded, "node", "left_semi"), components, min_percent)
+    alike = stage_table(spark, alike_pairs(sets, pairs, min_percent), "candidates")
+    components = connected_components(linked_pairs(sets, alike, min_percent))
+    more = crowded_pairs(sets.select("node", "shingles").join(crowded, "node", "left_semi"), components, min_percent)
     more = stage_table(spark, more.join(pairs, ["a", "b"], "left_anti"), "candidates")
     return connected_components(linked_pairs(sets, more, min_percent).union(components.toDF("a", "b")))
 
