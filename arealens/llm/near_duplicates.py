@@ -30,6 +30,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from arealens.llm.bitmaps import FILTER_BITS, bitmap_of, is_set, place_of
 from arealens.llm.components import connected_components
 from arealens.llm.words import column_words, mix, shingles
 from arealens.session import stage_table
@@ -50,10 +51,8 @@ CROWDS = (1, 2, 4, 8, 16, 64)
 PATTERN_WORDS = 8
 #: Tasks that share the documents of one common shingle.
 SALTS = 16
-
-#: Size of the filter that spares documents without candidates from being compared.  With
-#: more ids than bits it lets more documents through, and joins drop them later.
-FILTER_BITS = 26
+#: Two documents that share one of so many shingles before this one have met there already.
+LOOK_BACK = 8
 
 _rng = np.random.Generator(np.random.PCG64(20240229))
 _FACTORS = _rng.integers(0, 1 << 32, TREES * DEPTH, dtype=np.uint64).astype(np.uint32) | np.uint32(1)
@@ -153,26 +152,6 @@ def candidate_pairs(nodes: DataFrame) -> DataFrame:
     return ranges.mapInArrow(_neighbours, "a bigint, b bigint").distinct()
 
 
-def _bitmap(values: DataFrame) -> np.ndarray:
-    """A bitmap of fixed size with a bit set for the ``place`` of each row."""
-    parts = values.groupBy(F.shiftright("place", 15).alias("part")).agg(
-        F.bitmap_construct_agg(F.col("place") % 32768).alias("bits")
-    )
-    bitmap = np.zeros((1 << FILTER_BITS - 15, 4096), dtype=np.uint8)
-    for part in parts.toLocalIterator():
-        bitmap[part["part"]] = np.frombuffer(part["bits"], dtype=np.uint8)
-    return bitmap.ravel()
-
-
-def _place(value: str) -> Column:
-    """A hash's place in the bitmap."""
-    return F.shiftrightunsigned(value, 64 - FILTER_BITS)
-
-
-def _is_set(bitmap: np.ndarray, place: np.ndarray) -> np.ndarray:
-    return (bitmap[place >> 3] >> (place & 7).astype(np.uint8) & 1).astype(bool)
-
-
 def _pattern(own: np.ndarray) -> np.ndarray:
     """A set's bit pattern: bit b says whether an odd number of shingles falls on b."""
     bits = 64 * PATTERN_WORDS
@@ -193,11 +172,11 @@ def _may_link(min_percent: int) -> Column:
 
 def _shingle_sets(docs: DataFrame, nodes: DataFrame, width: int) -> DataFrame:
     """Shingle sets of these nodes, and of few others, with sizes and patterns; texts aren't shuffled."""
-    bitmap = _bitmap(nodes.select(_place("node").alias("place")))
+    bitmap = bitmap_of(nodes.select(place_of("node").alias("place")))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            batch = batch.filter(pa.array(_is_set(bitmap, batch.column(2).to_numpy())))
+            batch = batch.filter(pa.array(is_set(bitmap, batch.column(2).to_numpy())))
             sets = [
                 np.unique(text_shingles(words.hashes[lo:hi], width))
                 for words in column_words(batch.column(1))
@@ -213,7 +192,7 @@ def _shingle_sets(docs: DataFrame, nodes: DataFrame, width: int) -> DataFrame:
                 names=["node", "shingles", "size", "pattern"],
             )
 
-    texts = docs.select(row_key().alias("node"), "text").withColumn("place", _place("node"))
+    texts = docs.select(row_key().alias("node"), "text").withColumn("place", place_of("node"))
     schema = "node bigint, shingles binary, size bigint, pattern array<bigint>"
     sets = texts.mapInArrow(run, schema).dropDuplicates(["node"])
     return stage_table(docs.sparkSession, sets, "shingle-sets")
@@ -266,7 +245,7 @@ def _rarest_shingles(bitmaps: list[np.ndarray], min_percent: int):
             for value in batch.column(1):
                 own = np.frombuffer(value.as_buffer(), np.uint64)
                 place = own >> np.uint64(64 - FILTER_BITS)
-                rank = sum(_is_set(bitmap, place).astype(np.int8) for bitmap in bitmaps)
+                rank = sum(is_set(bitmap, place).astype(np.int8) for bitmap in bitmaps)
                 often = rank == len(bitmaps)
                 first = np.argsort(rank, kind="stable")[: len(own) * (100 - min_percent) // 100 + 1]
                 sizes.append(len(own))
@@ -283,6 +262,30 @@ def _rarest_shingles(bitmaps: list[np.ndarray], min_percent: int):
     return run
 
 
+def _listed(rows: DataFrame, shingles: str, name: str) -> DataFrame:
+    """One row for each listed shingle, with those just before it."""
+
+    def entry(shingle: Column, at: Column) -> Column:
+        before = F.slice(shingles, F.greatest(at - LOOK_BACK, F.lit(0)) + 1, F.least(at, F.lit(LOOK_BACK)))
+        return F.struct(shingle.alias("shingle"), before.alias("before"))
+
+    each = rows.withColumn("entry", F.explode(F.transform(shingles, entry)))
+    own = F.struct("node", "size", "pattern", "group", "stands", "entry.before")
+    return each.select("entry.shingle", "salt", own.alias(name))
+
+
+def meeting_pairs(shingles: str, left: DataFrame, right: DataFrame, once: Column, min_percent: int) -> DataFrame:
+    """Pairs of different groups that list a shingle in common and may be similar.
+
+    A pair is made at the first shingle that both list.  At later ones, those listed just
+    before show that it was made already; few pairs are made again.
+    """
+    fits = (F.col("x.group") != F.col("y.group")) & once & _may_link(min_percent)
+    first = ~F.arrays_overlap("x.before", "y.before")
+    found = _listed(left, shingles, "x").join(_listed(right, shingles, "y"), ["shingle", "salt"]).where(fits & first)
+    return found.select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b"))
+
+
 def crowded_pairs(sets: DataFrame, components: DataFrame, min_percent: int) -> DataFrame:
     """Pairs to compare so that all links between these sets' components are found.
 
@@ -296,8 +299,8 @@ def crowded_pairs(sets: DataFrame, components: DataFrame, min_percent: int) -> D
     """
     spark = sets.sparkSession
     counts = sets.select("shingles").mapInArrow(_each_shingle, "shingle bigint").groupBy("shingle").count()
-    counts = stage_table(spark, counts.where("count > 1").select(_place("shingle").alias("place"), "count"), "shared-shingles")
-    bitmaps = [_bitmap(counts.where(F.col("count") > crowd)) for crowd in CROWDS]
+    counts = stage_table(spark, counts.where("count > 1").select(place_of("shingle").alias("place"), "count"), "shared-shingles")
+    bitmaps = [bitmap_of(counts.where(F.col("count") > crowd)) for crowd in CROWDS]
     schema = "node bigint, size bigint, rare array<bigint>, common array<bigint>, template bigint, pattern array<bigint>"
     rarest = stage_table(spark, sets.mapInArrow(_rarest_shingles(bitmaps, min_percent), schema), "rarest-shingles")
     smallest = rarest.where(F.size("common") > 0).groupBy("template").agg(F.min(F.struct("size", "node")).alias("least"))
@@ -307,20 +310,13 @@ def crowded_pairs(sets: DataFrame, components: DataFrame, min_percent: int) -> D
     )
     known = stage_table(spark, known, "rarest-shingles")
 
-    def meet(shingles: str, left: DataFrame, right: DataFrame, once: Column) -> DataFrame:
-        own = ["node", "size", "pattern", "group", "stands"]
-        x = left.select(F.explode(shingles).alias("shingle"), "salt", F.struct(*own).alias("x"))
-        y = right.select(F.explode(shingles).alias("shingle"), "salt", F.struct(*own).alias("y"))
-        fits = (F.col("x.group") != F.col("y.group")) & once & _may_link(min_percent)
-        found = x.join(y, ["shingle", "salt"]).where(fits)
-        return found.select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b"))
-
     ordered = F.col("x.node") < F.col("y.node")
     plain = known.withColumn("salt", F.lit(0))
     dealt = known.withColumn("salt", F.pmod("node", F.lit(SALTS)).cast("int"))
     copied = known.where("stands").withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    pairs = meet("rare", plain, plain, ordered).union(meet("common", dealt, copied, ~F.col("x.stands") | ordered))
-    return pairs.distinct()
+    rare = meeting_pairs("rare", plain, plain, ordered, min_percent)
+    common = meeting_pairs("common", dealt, copied, ~F.col("x.stands") | ordered, min_percent)
+    return rare.union(common).distinct()
 
 
 def _link_documents(docs: DataFrame, nodes: DataFrame, width: int, min_percent: int) -> DataFrame:

@@ -5,6 +5,7 @@ import os
 
 import pytest
 from corpora import WORDS, make_docs, odd_docs, prose
+from pyspark.sql import functions as F
 
 from arealens.llm import decontamination, mixing, near_duplicates, quality, sharding
 from arealens.llm.sharding import fill, smallest_cuts
@@ -103,6 +104,18 @@ def test_links_through_common_words_alone_are_found(make_docs):
     assert {r.doc_id for r in found if r.component_id == 0} == linked
 
 
+def test_pairs_that_share_many_shingles_meet_once(spark):
+    """Many shingles in common make one candidate, not one for each of them."""
+    schema = "node bigint, size bigint, pattern array<bigint>, rare array<bigint>, `group` bigint, stands boolean, salt int"
+    shared, pattern = list(range(100, 300)), [0] * near_duplicates.PATTERN_WORDS
+    rows = [(k, 1000, pattern, sorted([*shared, k]), k, False, 0) for k in range(5)]
+    rows.append((5, 1000, pattern, [7, 299], 5, False, 0))  # shares only the last one
+    sets = spark.createDataFrame(rows, schema)
+    once = F.col("x.node") < F.col("y.node")
+    found = near_duplicates.meeting_pairs("rare", sets, sets, once, 80).collect()
+    assert sorted(map(tuple, found)) == list(itertools.combinations(range(6), 2))
+
+
 def test_only_near_duplicates_and_equal_rows_are_removed(make_docs):
     near = " ".join([*prose(1).split()[:-2], "new", "end"])
     rows = [(None, prose(k), "en", "s") for k in range(1, 6)] + [(9, near, "en", "s")]
