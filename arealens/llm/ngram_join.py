@@ -36,6 +36,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from arealens.llm.bitmaps import bitmap_of, is_set, place_of
 from arealens.llm.components import connected_components
 from arealens.llm.words import column_words, mix, shingles
 from arealens.session import stage_table
@@ -102,10 +103,15 @@ def sociable_nodes(signatures: DataFrame, min_percent: int) -> DataFrame:
 
 
 def _whole_sets(docs: DataFrame, nodes: DataFrame, width: int) -> DataFrame:
-    """The full set of each node and its bit pattern: bit b says whether an odd number of n-grams falls on b."""
+    """The full set of each node and its bit pattern: bit b says whether an odd number of n-grams falls on b.
+
+    A bitmap of the nodes' rows picks their texts, which aren't shuffled however many nodes there are.
+    """
+    bitmap = bitmap_of(nodes.select(place_of("row").alias("place")))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            batch = batch.filter(pa.array(is_set(bitmap, batch.column(2).to_numpy())))
             sets = list(_ngram_sets(batch.column(1), width))
             patterns = []
             for own in sets:
@@ -114,11 +120,12 @@ def _whole_sets(docs: DataFrame, nodes: DataFrame, width: int) -> DataFrame:
             lists = pa.list_(pa.int64())
             columns = [batch.column(0), pa.array([len(s) for s in sets], pa.int64())]
             columns += [pa.array([_signed(s) for s in sets], lists), pa.array(patterns, lists)]
-            yield pa.RecordBatch.from_arrays(columns, names=["node", "size", "ngrams", "pattern"])
+            yield pa.RecordBatch.from_arrays(columns, names=["row", "size", "ngrams", "pattern"])
 
-    texts = docs.select(_row_key(), "text").join(nodes, "row").select(F.col("number").alias("node"), "text")
-    schema = "node bigint, size bigint, ngrams array<bigint>, pattern array<bigint>"
-    return texts.mapInArrow(run, schema).dropDuplicates(["node"])
+    texts = docs.select(_row_key(), "text").withColumn("place", place_of("row"))
+    schema = "row bigint, size bigint, ngrams array<bigint>, pattern array<bigint>"
+    sets = texts.mapInArrow(run, schema).dropDuplicates(["row"]).join(nodes, "row")
+    return sets.select(F.col("number").alias("node"), "size", "ngrams", "pattern")
 
 
 def rare_first(sets: DataFrame, min_percent: int) -> DataFrame:

@@ -118,3 +118,20 @@ def test_links_of_unusual_tables(odd_docs):
     assert copies == {1}  # copies of the text of document 1
     assert {r.component_id for r in rows if r.doc_id is None} == {3}
     assert ngram_join.similar_documents(odd_docs.limit(0)).count() == 0
+
+
+def test_texts_stay_in_place_when_their_sets_are_made(spark, make_docs):
+    """However many documents may have links, their n-gram sets are shuffled and not the texts."""
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "-1")
+    try:
+        docs = make_docs([(k, prose(k % 3), "en", "s") for k in range(9)])
+        nodes = ngram_join.sociable_nodes(ngram_join.ngram_signatures(docs, 3), 90)
+        plan = ngram_join._whole_sets(docs, nodes, 3)._jdf.queryExecution().sparkPlan().toString().splitlines()
+    finally:
+        spark.conf.set(limit, before)
+    (made,) = [k for k, line in enumerate(plan) if "MapInArrow" in line and "ngrams" in line]
+    depth = plan[made].index("MapInArrow")
+    inputs = itertools.takewhile(lambda line: len(line) - len(line.lstrip(" :+-")) > depth, plan[made + 1 :])
+    assert not [line for line in inputs if "Join" in line]
