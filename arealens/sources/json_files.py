@@ -6,8 +6,8 @@ and modification time from Spark's hidden ``_metadata`` column.  Schemas are
 declared and the readers run in FAILFAST mode: a value of the wrong type stops
 the read instead of turning into a null.
 
-Multi-line JSON files cannot be split, so each file is one task; large
-deliveries should be converted to Parquet once (see ``sources.ingest``).
+A file of up to ``WHOLE_BYTES`` is read by one task; larger ones are shared out among
+many (see ``sources.json_arrays``).
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arealens.columns import AREA_FILE_PREFIX, FACILITY_FILE_PREFIX, FILE_SUFFIX
+from arealens.sources.json_arrays import read_record_texts
 from arealens.sources.schemas import (
     AREA_JSON_SCHEMA,
     AREA_RECORD_FIELDS,
@@ -25,19 +26,31 @@ from arealens.sources.schemas import (
     FACILITY_PROPERTY_FIELDS,
 )
 
+#: Larger files are read by several tasks.
+WHOLE_BYTES = 32 << 20
+
 _NUMBER = r"-?\d+(?:\.\d+)?(?:[eE][+-]?\d+)?"
 
 
 def _read_json(spark: SparkSession, schema, paths: str | Iterable[str]) -> DataFrame:
     paths = [paths] if isinstance(paths, str) else list(paths)
-    return (
+    whole = (
         spark.read.schema(schema)
         .option("multiLine", True)
         .option("mode", "FAILFAST")
         .json(paths)
-        .withColumn("file_name", F.url_decode(F.col("_metadata.file_name")))
-        .withColumn("file_time", F.col("_metadata.file_modification_time"))
     )
+    files = [
+        F.url_decode(F.col("_metadata.file_name")).alias("file_name"),
+        F.col("_metadata.file_modification_time").alias("file_time"),
+    ]
+    sizes = spark.read.format("binaryFile").load(paths).select("length")
+    if sizes.where(F.col("length") > WHOLE_BYTES).isEmpty():
+        return whole.select("*", *files)
+    texts = read_record_texts(spark, paths, WHOLE_BYTES)
+    record = F.from_json("record", schema, {"mode": "FAILFAST"}).alias("record")
+    large = texts.select(record, "file_name", "file_time").select("record.*", "file_name", "file_time")
+    return whole.where(F.col("_metadata.file_size") <= WHOLE_BYTES).select("*", *files).union(large)
 
 
 def read_area_json(spark: SparkSession, paths: str | Iterable[str]) -> DataFrame:

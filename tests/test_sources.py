@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from arealens.operators import current
 from arealens.plans import analysis
 from arealens.sources import ingest
+from arealens.sources import json_arrays, json_files
 from arealens.sources.json_files import read_area_json, read_facility_json
 from arealens.sources.schemas import AREA_RECORD_FIELDS
 from arealens.sources.tables import read_table
@@ -217,3 +218,38 @@ def test_stored_current_areas_ignore_replays_and_late_records(spark, sf0001):
     want = current.current_area_frame(areas.union(late)).select(columns)
     assert sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
     assert got.where("COUNTY = 'Old'").count() == 0
+
+
+@pytest.mark.parametrize("indent", [None, 2])
+def test_large_json_arrays_are_read_by_many_tasks(spark, monkeypatch, indent):
+    """Made-up facilities, with braces and quotes in strings and records longer than a chunk."""
+    monkeypatch.setattr(json_files, "WHOLE_BYTES", 1000)
+    monkeypatch.setattr(json_arrays, "CHUNK_BYTES", 300)
+    odd = ['}, {"id": 7}', "\\", '\\"}', "{", "[", "é}", "x" * 2000, '"},{"', ""]
+    feats = [{"id": k, "type": odd[k % len(odd)], "other": [{"a": {}}, {"b": "}"}]} for k in range(3000)]
+    folder = tempfile.mkdtemp(prefix="arealens-json-")
+    path = os.path.join(folder, "prison_boundaries_geo.New North.raw_data.json")
+    with open(path, "w", encoding="utf-8") as out:
+        json.dump(feats, out, indent=indent, ensure_ascii=False)
+    small = _write(folder, "prison_boundaries_geo.South.raw_data.json", [{"id": -1}])
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "70001")
+    try:
+        rows = read_facility_json(spark, [path, small]).select("id", "type", "file_name").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    large = "prison_boundaries_geo.New North.raw_data.json"
+    assert sorted(map(tuple, rows)) == [
+        (-1, None, "prison_boundaries_geo.South.raw_data.json"), *((f["id"], f["type"], large) for f in feats)
+    ]
+
+
+@pytest.mark.parametrize("damage", [lambda t: t[:-1], lambda t: t[:-2], lambda t: t[:-9], lambda t: t[1:], lambda t: t.replace("}, {", "} {", 1)])
+def test_damaged_large_json_arrays_stop_the_read(spark, monkeypatch, damage):
+    monkeypatch.setattr(json_files, "WHOLE_BYTES", 1000)
+    folder = tempfile.mkdtemp(prefix="arealens-json-")
+    path = os.path.join(folder, "prison_boundaries_geo.North.raw_data.json")
+    with open(path, "w", encoding="utf-8") as out:
+        out.write(damage(json.dumps([{"id": k, "type": "made up"} for k in range(200)])))
+    with pytest.raises(Exception):
+        read_facility_json(spark, path).collect()
