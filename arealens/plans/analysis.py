@@ -78,7 +78,7 @@ def analyse_region_files(
     """From two delivered JSON files per region to all reports; returns the central table.
 
     A listed region whose file is missing stops the run.  The records are written
-    once as Parquet (``areas``, ``facilities``), since JSON arrays cannot be split;
+    once as Parquet (``areas``, ``facilities``), so that JSON is parsed only once;
     ``region_row_counts`` tells how many each region delivered, and the rest is
     written by ``run_rate_reports``.
     """
